@@ -1,0 +1,7 @@
+"""DuckDB SQL stating the result of queries whose semantics plain SQL can express.
+
+Tables are registered as views under their names.  These statements serve as
+independent checks of the Spark implementations.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
