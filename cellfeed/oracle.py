@@ -1,7 +1,120 @@
 """DuckDB SQL stating the result of queries whose semantics plain SQL can express.
 
 Tables are registered as views under their names.  These statements serve as
-independent checks of the Spark implementations.
+independent checks of the Spark implementations; queries whose result depends
+on strict JSON parsing are checked against a Python model in the tests
+instead, because DuckDB's JSON reader is more lenient.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+# Newest (version, value) per stored cell identity.
+COMPACT = """
+SELECT row_key, family, qualifier, value, version FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+                               ORDER BY version DESC, value DESC) AS rn
+  FROM cell_store) WHERE rn = 1
+"""
+
+SCAN_COLUMN = """
+SELECT row_key, value, version FROM (
+  SELECT row_key, value, version, row_number() OVER (PARTITION BY row_key
+                                                     ORDER BY version DESC, value DESC) AS rn
+  FROM cell_store WHERE family = 'data' AND qualifier = 'json') WHERE rn = 1
+"""
+
+UPSERT = """
+SELECT row_key, family, qualifier, value, version FROM (
+  SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier
+                               ORDER BY version DESC, value DESC) AS rn
+  FROM (SELECT row_key, family, qualifier, value, version FROM cell_store
+        UNION ALL
+        SELECT row_key, family, qualifier, value, version FROM cell_writes)) WHERE rn = 1
+"""
+
+VERSION_HISTORY = """
+WITH g AS (
+  SELECT row_key, family, qualifier, count(*) AS stored, count(DISTINCT version) AS versions,
+         min(version) AS oldest_version, max(version) AS newest_version
+  FROM cell_store GROUP BY row_key, family, qualifier),
+v AS (
+  SELECT row_key, family, qualifier, version, count(DISTINCT value) AS nv
+  FROM cell_store GROUP BY row_key, family, qualifier, version)
+SELECT g.*, v.nv >= 2 AS newest_tied
+FROM g JOIN v ON g.row_key = v.row_key AND g.family = v.family AND g.qualifier = v.qualifier
+             AND g.newest_version = v.version
+"""
+
+LATE_WRITES = f"""
+WITH s AS ({COMPACT}),
+w AS (SELECT DISTINCT write_id, row_key, family, qualifier, value, version FROM cell_writes)
+SELECT w.write_id, w.row_key, w.family, w.qualifier, w.version,
+       s.version AS stored_version, s.version - w.version AS lag_ms
+FROM w JOIN s ON w.row_key = s.row_key AND w.family = s.family AND w.qualifier = s.qualifier
+WHERE w.version < s.version OR (w.version = s.version AND w.value < s.value)
+"""
+
+COLUMN_CENSUS = """
+SELECT family, qualifier, count(DISTINCT row_key) AS row_keys,
+       count(DISTINCT [row_key, CAST(version AS VARCHAR), value]) AS cells, count(*) AS stored
+FROM cell_store GROUP BY family, qualifier
+"""
+
+LINE_KEYS = "SELECT DISTINCT file_path, byte_offset, md5(line) AS row_key FROM feed_lines"
+
+DUPLICATE_LINES = """
+SELECT md5(line) AS row_key, line, count(*) AS rows, count(DISTINCT file_path) AS files
+FROM feed_lines GROUP BY line HAVING count(*) > 1
+"""
+
+IMPORT_LINES = """
+SELECT DISTINCT md5(line) AS row_key, 'data' AS family, 'json' AS qualifier, line AS value
+FROM feed_lines
+"""
+
+IMPORT_COUNTERS = "SELECT count(*) AS lines, count(DISTINCT line) AS stored FROM feed_lines"
+
+_KEYS = """
+k AS (SELECT DISTINCT row_key, CAST('0x' || substr(row_key, 1, 8) AS BIGINT) AS k FROM cell_store),
+p AS (SELECT plan_id, lo, hi, n_splits, (hi - lo) // (n_splits + 1) AS step FROM range_plans
+      WHERE lo <= hi AND (hi - lo) // (n_splits + 1) >= 1)
+"""
+
+KEY_RANGES = f"""
+WITH {_KEYS},
+r AS (SELECT plan_id, lo, hi, n_splits, step, unnest(range(0, n_splits + 1)) AS range_id FROM p),
+a AS (SELECT p.plan_id, least((k.k - p.lo) // p.step, p.n_splits) AS range_id
+      FROM k JOIN p ON k.k BETWEEN p.lo AND p.hi),
+c AS (SELECT plan_id, range_id, count(*) AS n FROM a GROUP BY plan_id, range_id)
+SELECT r.plan_id, CAST(r.range_id AS INTEGER) AS range_id, r.lo + r.range_id * r.step AS range_start,
+       CASE WHEN r.range_id = r.n_splits THEN r.hi ELSE r.lo + (r.range_id + 1) * r.step - 1 END AS range_end,
+       coalesce(c.n, 0) AS row_keys
+FROM r LEFT JOIN c ON r.plan_id = c.plan_id AND r.range_id = c.range_id
+UNION ALL
+SELECT p.plan_id, NULL, NULL, NULL, count(*) FROM p JOIN k ON NOT (k.k BETWEEN p.lo AND p.hi)
+GROUP BY p.plan_id
+"""
+
+CELLS_BY_KEY_RANGE = f"""
+WITH {_KEYS},
+c AS ({COMPACT}),
+p2 AS (SELECT * FROM p WHERE plan_id = 2)
+SELECT c.row_key, c.family, c.qualifier, c.value, c.version,
+       CAST(CASE WHEN k.k BETWEEN p2.lo AND p2.hi THEN least((k.k - p2.lo) // p2.step, p2.n_splits) END
+            AS INTEGER) AS range_id
+FROM c JOIN k ON c.row_key = k.row_key LEFT JOIN p2 ON TRUE
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "scan_column": SCAN_COLUMN,
+    "upsert_cells": UPSERT,
+    "compact_cell_store": COMPACT,
+    "cell_version_history": VERSION_HISTORY,
+    "late_writes": LATE_WRITES,
+    "column_census": COLUMN_CENSUS,
+    "line_keys": LINE_KEYS,
+    "duplicate_lines": DUPLICATE_LINES,
+    "import_lines": IMPORT_LINES,
+    "import_counters": IMPORT_COUNTERS,
+    "key_ranges": KEY_RANGES,
+    "write_cells_by_key_range": CELLS_BY_KEY_RANGE,
+    "resume_import": IMPORT_LINES,
+}
