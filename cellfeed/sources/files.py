@@ -13,12 +13,12 @@ import gzip
 import zlib
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from cellfeed.functions.text import decode_line, hidden_path, is_valid_line, split_lines
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(T.BinaryType())
 def gunzip(content: pd.Series, compressed: pd.Series) -> pd.Series:
     """Decompress gzip content where ``compressed`` is set; pass others through."""
 
