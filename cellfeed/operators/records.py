@@ -76,18 +76,21 @@ def fields_map(parsed: DataFrame) -> DataFrame:
     return parsed.select("row_key", F.map_from_entries("entries").alias("fields"))
 
 
-def explode_fields(records: DataFrame, family: str, keep: Column | None = None) -> DataFrame:
+def explode_fields(
+    records: DataFrame, family: str, keep=None, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """One cell per top-level key: (row_key, family, qualifier=key, value=text).
 
-    ``keep`` optionally selects which entries become cells.
+    ``keep`` optionally selects which entries become cells; ``carry`` names
+    columns passed through to every cell (a write's version, for instance).
     """
     entries = F.col("entries")
     if keep is not None:
         entries = F.filter(entries, keep)
     return records.select(
-        "row_key", F.lit(family).alias("family"), F.inline(entries)
+        "row_key", F.lit(family).alias("family"), *carry, F.inline(entries)
     ).select(
-        "row_key", "family", F.col("key").alias("qualifier"), "value"
+        "row_key", "family", F.col("key").alias("qualifier"), "value", *carry
     )
 
 

@@ -58,23 +58,30 @@ def judge(scanned: DataFrame, field: str = "author", link: str = "link", legacy:
 
 # ---------------------------------------------------------------- flatten
 
-def flatten_cells(classified: DataFrame, family: str = "data") -> DataFrame:
+def flatten_cells(classified: DataFrame, family: str = "data", carry: tuple[str, ...] = ()) -> DataFrame:
     """One cell per top-level key of every record the flatten job accepts."""
-    return explode_fields(classified.where(F.col("flatten_reason").isNull()), family)
+    return explode_fields(classified.where(F.col("flatten_reason").isNull()), family, carry=carry)
 
 
 # ---------------------------------------------------------------- route
 
-def route_info(classified: DataFrame, family: str = "data", link: str = "link") -> DataFrame:
+def route_info(classified: DataFrame, family: str = "data", link: str = "link",
+               carry: tuple[str, ...] = ()) -> DataFrame:
     """Info cells: every key but ``link``, for accepted and ``no_link`` records."""
     keep = F.col("route_reason").isNull() | (F.col("route_reason") == "no_link")
-    return explode_fields(classified.where(keep), family, keep=lambda e: e["key"] != F.lit(link))
+    return explode_fields(
+        classified.where(keep), family, keep=lambda e: e["key"] != F.lit(link), carry=carry
+    )
 
 
-def route_link(classified: DataFrame, family: str = "data", link: str = "link") -> DataFrame:
+def route_link(classified: DataFrame, family: str = "data", link: str = "link",
+               carry: tuple[str, ...] = ()) -> DataFrame:
     """Link cells: the ``link`` key of every fully accepted record."""
     return explode_fields(
-        classified.where(F.col("route_reason").isNull()), family, keep=lambda e: e["key"] == F.lit(link)
+        classified.where(F.col("route_reason").isNull()),
+        family,
+        keep=lambda e: e["key"] == F.lit(link),
+        carry=carry,
     )
 
 
