@@ -104,7 +104,7 @@ def count_lines(counts: DataFrame, field: str = "author") -> tuple[DataFrame, Da
     Order is by the value's UTF-8 bytes compared unsigned, Spark's string order.
     """
     lines = counts.select(
-        field, F.concat(F.col(field), F.lit("\t"), F.col("count").cast("string")).alias("line")
+        field, "count", F.concat(F.col(field), F.lit("\t"), F.col("count").cast("string")).alias("line")
     )
     sorted_lines, numbered = sort_and_number(lines, [field])
     return sorted_lines, numbered.select("line_no", "line")
@@ -157,7 +157,8 @@ def run_count(cells: DataFrame, output: str, reject_table: str, family: str = "d
               qualifier: str = "json", field: str = "author") -> JobResult:
     """Count records per author into one sorted text file; write the rejects.
 
-    The text write fails when ``output`` exists.
+    The text write fails when ``output`` exists.  ``outputs["frame"]`` holds
+    the counts as written (read from the checkpointed sort, not recomputed).
     """
     classified = judge(scan_records(cells, family, qualifier), field=field).persist(
         StorageLevel.MEMORY_AND_DISK
@@ -169,4 +170,5 @@ def run_count(cells: DataFrame, output: str, reject_table: str, family: str = "d
         counters = _counters(classified, "count_reason")
     finally:
         classified.unpersist()
-    return JobResult(counters, {"counts": output, "rejects": reject_table})
+    frame = sorted_lines.select(field, "count")
+    return JobResult(counters, {"counts": output, "rejects": reject_table, "frame": frame})

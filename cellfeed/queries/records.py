@@ -8,6 +8,7 @@ from cellfeed.functions.keys import escape_bytes
 from cellfeed.operators import records as rec
 from cellfeed.operators import sketches
 from cellfeed.operators.cells import visible_cells
+from cellfeed.operators.numbering import sort_and_number
 from cellfeed.operators.requests import resolve_requests
 from cellfeed.plans.records import (
     count_by_field,
@@ -69,8 +70,10 @@ def route_json_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the author count job (text file and rejects); return the counts."""
-    run_count(cell_store(spark, data_dir), new_folder(spark, "author-counts"), new_folder(spark, "count-rejects"))
-    return count_by_field(judged(spark, data_dir))
+    result = run_count(
+        cell_store(spark, data_dir), new_folder(spark, "author-counts"), new_folder(spark, "count-rejects")
+    )
+    return result.outputs["frame"]
 
 
 def count_by_author_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +86,7 @@ def write_author_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     run_count(cell_store(spark, data_dir), out, new_folder(spark, "count-rejects"))
     text = spark.read.text(out)
     lines = text.select(F.col("value").alias("line"))
-    from cellfeed.operators.numbering import sort_and_number
-
-    author = F.regexp_extract("line", r"^(.*)\t[0-9]+$", 1)
+    author = F.regexp_extract("line", r"(?s)^(.*)\t[0-9]+$", 1)
     _, numbered = sort_and_number(lines.withColumn("_author", author), ["_author"])
     return numbered.select("line_no", "line")
 
