@@ -69,12 +69,14 @@ def late_writes(store: DataFrame, writes: DataFrame) -> DataFrame:
     Only identities already stored qualify; other writes of the batch play no
     part.  A redelivered write (same write_id) is reported once.
     """
-    stored = visible_cells(store).select(
+    batch = writes.select("write_id", *CELL_IDENTITY, "value", "version").distinct()
+    # Only the stored cells that the batch touches need their newest version.
+    touched = store.join(batch.select(*CELL_IDENTITY).distinct(), CELL_IDENTITY, "left_semi")
+    stored = visible_cells(touched).select(
         *CELL_IDENTITY,
         F.col("value").alias("stored_value"),
         F.col("version").alias("stored_version"),
     )
-    batch = writes.select("write_id", *CELL_IDENTITY, "value", "version").distinct()
     joined = batch.join(stored, CELL_IDENTITY, "inner")
     loses = F.struct("version", "value") < F.struct("stored_version", "stored_value")
     return joined.where(loses).select(
