@@ -29,7 +29,8 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | N
 
 def folder_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """Stream raw files arriving anywhere below ``folder`` as (file_path, content)."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(folder).select(F.col("path").alias("file_path"), "content")

@@ -37,12 +37,12 @@ def test_import_and_count_with_restart(spark, lines_pdf):
     raw, counters, counts = f"{out}/raw", f"{out}/counters", f"{out}/counts"
     for i, chunk in enumerate(chunks[:2]):
         _drop(inbox, "lines", chunk, i)
-    for round_ in range(2):
+    for restart in range(2):
         stream = jobs.table_stream(spark, inbox, "lines-*.parquet", 1)
         jobs.import_lines_stream(stream, raw, counters, f"{out}/ck-import")
         stream = jobs.table_stream(spark, inbox, "lines-*.parquet", 1)
         jobs.count_authors_stream(stream, counts, f"{out}/ck-count")
-        if round_ == 0:
+        if restart == 0:
             for i, chunk in enumerate(chunks[2:], 2):
                 _drop(inbox, "lines", chunk, i)
             # A repeated delivery of lines already seen.
@@ -74,3 +74,26 @@ def test_writes_streams_with_redelivery(spark, sf):
     assert got == exp
     merged = visible_cells(read_cells(spark, f"{sf}/cell_store.parquet", layer))
     assert rows(merged) == rows(store.upsert_cells(spark, sf))
+
+
+def test_folder_stream_imports_each_file_once(spark):
+    inbox, out = _scratch(), _scratch()
+    raw, ck = f"{out}/raw", f"{out}/ck"
+    os.makedirs(f"{inbox}/dt=1")
+    # Made-up feed lines; one hidden file must never be read.
+    with open(f"{inbox}/dt=1/a.jsonl", "wb") as f:
+        f.write(b'{"author":"ann"}\n{"author":"bob"}\n')
+    with open(f"{inbox}/dt=1/_SUCCESS", "wb") as f:
+        f.write(b"hidden\n")
+    jobs.import_files_stream(jobs.folder_stream(spark, inbox, 1), inbox, raw, ck)
+    with open(f"{inbox}/dt=1/b.jsonl", "wb") as f:
+        f.write(b'{"author":"bob"}\r\n{"author":"cy"}')
+    jobs.import_files_stream(jobs.folder_stream(spark, inbox, 1), inbox, raw, ck)
+    stored = spark.read.parquet(raw)
+    assert sorted(r.value for r in visible_cells(stored).collect()) == [
+        '{"author":"ann"}',
+        '{"author":"bob"}',
+        '{"author":"cy"}',
+    ]
+    # Each file was imported exactly once: four lines stored in total.
+    assert stored.count() == 4
