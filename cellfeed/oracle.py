@@ -103,6 +103,23 @@ SELECT c.row_key, c.family, c.qualifier, c.value, c.version,
 FROM c JOIN k ON c.row_key = k.row_key LEFT JOIN p2 ON TRUE
 """
 
+# Repeated halving of the key space, written as a recursive query.
+SPLIT_KEY_SPACE = """
+WITH RECURSIVE k AS (SELECT DISTINCT row_key, CAST('0x' || substr(row_key, 1, 8) AS BIGINT) AS k FROM cell_store),
+lim AS (SELECT CAST(ceil(count(*) / 10.0) AS BIGINT) AS m FROM k),
+r(a, b) AS (
+  SELECT CAST(0 AS BIGINT), CAST(4294967295 AS BIGINT)
+  UNION ALL
+  SELECT c.a, c.b
+  FROM r, lim, (SELECT 0 AS side UNION ALL SELECT 1) s,
+       LATERAL (SELECT CASE WHEN s.side = 0 THEN r.a ELSE (r.a + r.b) // 2 + 1 END AS a,
+                       CASE WHEN s.side = 0 THEN (r.a + r.b) // 2 ELSE r.b END AS b) c
+  WHERE r.a < r.b AND (SELECT count(*) FROM k WHERE k.k BETWEEN r.a AND r.b) > lim.m
+),
+counted AS (SELECT a, b, (SELECT count(*) FROM k WHERE k.k BETWEEN r.a AND r.b) AS n FROM r)
+SELECT a AS range_start, b AS range_end, n AS row_keys FROM counted, lim WHERE NOT (n > m AND a < b)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "scan_column": SCAN_COLUMN,
     "upsert_cells": UPSERT,
@@ -117,4 +134,5 @@ ORACLE_SQL: dict[str, str] = {
     "key_ranges": KEY_RANGES,
     "write_cells_by_key_range": CELLS_BY_KEY_RANGE,
     "resume_import": IMPORT_LINES,
+    "split_key_space": SPLIT_KEY_SPACE,
 }
