@@ -8,21 +8,29 @@ temporary folders.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is configured."""
+    """The session's shared checkpoint folder.
+
+    On a cluster the folder must be configured (``spark.checkpoint.dir``).  A
+    local-mode session runs every task in one process, so there a fresh
+    folder of the local file system is shared by construction and is used
+    when nothing is configured.
+    """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = sc.getCheckpointDir()
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        root = tempfile.mkdtemp(prefix="cellfeed-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
