@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from cellfeed.workspace import ensure_checkpoint_dir
+from cellfeed.workspace import checkpoint_root
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -19,7 +19,7 @@ def sort_and_number(
     row's number is the row count of all earlier partitions (a table with one
     row per partition) plus its position within its own partition.
     """
-    ensure_checkpoint_dir(df.sparkSession)
+    checkpoint_root(df.sparkSession)
     sorted_df = df.orderBy(*order).checkpoint(eager=True)
     tagged = sorted_df.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()

@@ -15,6 +15,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cellfeed.schemas import CELL_SCHEMA
+from cellfeed.workspace import path_exists
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,19 +23,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def read_cells(spark: SparkSession, *paths: str) -> DataFrame:
     """All stored cell versions of the locations that exist, with the fixed schema.
 
     The explicit schema keeps families such as '007' as text.
     """
-    present = [p for p in paths if _exists(spark, p)]
+    present = [p for p in paths if path_exists(spark, p)]
     if not present:
         return spark.createDataFrame([], CELL_SCHEMA)
     return spark.read.schema(CELL_SCHEMA).parquet(*present)

@@ -15,6 +15,7 @@ from cellfeed.plans.records import extract_field, flatten_cells, judge, route_in
 from cellfeed.operators.records import rejects
 from cellfeed.sources.files import file_lines
 from cellfeed.sources.tables import append_cells, read_cells
+from cellfeed.workspace import path_exists
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -238,9 +239,7 @@ def author_counts(spark: SparkSession, state: str, deltas: str) -> DataFrame:
 
 
 def _has_rows_path(spark: SparkSession, path: str) -> bool:
-    from cellfeed.sources.tables import _exists
-
-    return _exists(spark, path)
+    return path_exists(spark, path)
 
 
 def visible(spark: SparkSession, *paths: str) -> DataFrame:

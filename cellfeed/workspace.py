@@ -2,46 +2,41 @@
 
 Jobs write their tables below the folder that the cluster names in
 ``spark.checkpoint.dir``; that folder is shared by all executors, so written
-tables survive the loss of any executor.  Nothing here uses machine-local
-temporary folders.
+tables survive the loss of any executor.  A session without that setting uses
+a folder below ``spark.sql.warehouse.dir``, which executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
-
-    On a cluster the folder must be configured (``spark.checkpoint.dir``).  A
-    local-mode session runs every task in one process, so there a fresh
-    folder of the local file system is shared by construction and is used
-    when nothing is configured.
-    """
-    sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    """The session's shared checkpoint folder, also set for ``DataFrame.checkpoint`` if unset."""
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-            )
-        root = tempfile.mkdtemp(prefix="cellfeed-")
-        sc.setCheckpointDir(root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder name below the checkpoint root (not created yet)."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return f"{checkpoint_root(spark)}/cellfeed/{label}-{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the configured shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in whatever file system Spark reads it from."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a fresh shared folder and read back: its lineage ends there."""
+    path = new_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
