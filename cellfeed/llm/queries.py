@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cellfeed.llm import id_planes, token_counts
+from cellfeed.llm import id_planes, quality, simhash, token_counts
 from cellfeed.llm.tokenizing import read_definition
 from cellfeed.workspace import new_folder
 
@@ -37,3 +37,13 @@ def document_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "token-ids")
     id_planes.write_ids(table(spark, data_dir, "documents"), read_definition(tokenizer_file(BYTE_BPE)), path, end_id=2)
     return id_planes.read_ids(spark, path)
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(table(spark, data_dir, "documents"), size=3, radius=3)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the quality rules keep it."""
+    return quality.judge_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
