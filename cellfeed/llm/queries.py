@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cellfeed.llm import id_planes, quality, simhash, token_counts
+from cellfeed.llm import id_planes, language, personal_data, quality, simhash, token_counts
 from cellfeed.llm.tokenizing import read_definition
 from cellfeed.workspace import new_folder
 
@@ -47,3 +47,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     return quality.judge_quality(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a quarter of the documents is held out of the training."""
+    training = F.crc32(F.col("doc_id").cast("string")) % 4 != 2
+    return language.identify_languages(table(spark, data_dir, "documents"), training)
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data found in every document: counts by kind, and all spans."""
+    return personal_data.find_personal_data(table(spark, data_dir, "documents"))
