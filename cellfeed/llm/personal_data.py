@@ -71,6 +71,12 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
+def failed_spans(text: str) -> list[Span]:
+    """Matches of the number patterns that failed their checks, such as a card and a phone number run together."""
+    every = {(k, *m.span()) for k, p in ((1, IP), (2, CARD), (3, PHONE)) for m in p.finditer(text) if len(m[0]) > 8}
+    return sorted(every.difference(base_spans(text)))
+
+
 # What a token looks like; the counts of digits and dots fall into one class each.
 SHAPES = ("@", "+", "(", "-", ":", "/", "=", "_", "%", "#")
 N_FEATURES = 1 + len(SHAPES) + 1 + 9 + 4
@@ -143,14 +149,21 @@ class SkipChainField:
         two = np.exp(two - two.max(axis=(1, 2), keepdims=True)) if n else two
         return one / one.sum(axis=1, keepdims=True), two / two.sum(axis=(1, 2), keepdims=True)
 
-    def fit(self, features: np.ndarray, kinds: np.ndarray, edges: np.ndarray, steps: int = 120) -> None:
+    @classmethod
+    def start(cls) -> SkipChainField:
+        """Mentions of one thing tend to one kind, whether or not the training data hold repeats."""
+        pair = np.zeros((3, OTHER + 1, OTHER + 1))
+        pair[2] = 3 * np.eye(OTHER + 1)
+        return cls(np.zeros((N_FEATURES, OTHER + 1)), pair)
+
+    def fit(self, features: np.ndarray, kinds: np.ndarray, edges: np.ndarray, doubt: np.ndarray, steps: int = 120) -> None:
         """Ascend the likelihood of the kinds that the patterns gave, with approximate marginals.
 
-        A token without a kind that repeats one with a kind may be personal data after all: it teaches nothing.
+        Tokens in ``doubt`` teach nothing, nor does one without a kind that repeats one with a kind.
         """
         a, b, kind = edges.T
         odd = (kind == 2) & ((kinds[a] == OTHER) != (kinds[b] == OTHER))
-        sure = np.ones(len(kinds), bool)
+        sure = ~doubt
         sure[np.where(kinds[a] == OTHER, a, b)[odd]] = False
         goal, known = np.eye(OTHER + 1)[kinds], sure[a] & sure[b]
         weights, sizes = [self.emit, self.pair], [np.zeros_like(self.emit), np.zeros_like(self.pair)]
@@ -160,7 +173,6 @@ class SkipChainField:
             pair, miss = np.zeros_like(self.pair), goal[a][:, :, None] * goal[b][:, None, :] - two
             np.add.at(pair, kind[known], miss[known] / len(kinds))
             for w, s, g in zip(weights, sizes, (emit, pair)):
-                g = g - 1e-5 * w
                 s += g * g
                 w += 0.3 * g / (np.sqrt(s) + 1e-8)
 
@@ -184,10 +196,12 @@ def joined(tokens: list[Tokens]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def plausible(kind: int, found: str) -> bool:
     """Whether a text that the field marks could be of the kind at all."""
-    digits = len(NO_DIGIT.sub("", found))
+    digits = NO_DIGIT.sub("", found)
     if kind == 0:
-        return len(found.strip("@")) > 2 and "@" in found.strip("@")
-    return (4 <= digits <= 12 and found.count(".") == 3, 13 <= digits <= 19, 7 <= digits <= 15)[kind - 1]
+        return "@" in found.strip("@")
+    if kind == 1:
+        return IP.fullmatch(found) is not None and base_spans(found)[:1] == [(1, 0, len(found))]
+    return 13 <= len(digits) <= 19 and luhn(digits) if kind == 2 else 7 <= len(digits) <= 15
 
 
 def added_spans(text: str, tokens: Tokens, chance: np.ndarray, least: float) -> list[Span]:
@@ -226,13 +240,15 @@ def learn_field(docs: DataFrame) -> SkipChainField:
 
     rows = holds.join(F.broadcast(chosen), "doc_id").select("doc_id", some_tokens("text").alias("t")).toPandas()
     texts = ["".join(t) for t in rows.sort_values("doc_id", kind="stable")["t"]]
-    field = SkipChainField(np.zeros((N_FEATURES, OTHER + 1)), np.zeros((3, OTHER + 1, OTHER + 1)))
+    field = SkipChainField.start()
     if texts:
-        field.fit(*joined([read_tokens(t, base_spans(t)) for t in texts]))
+        graph = joined([read_tokens(t, base_spans(t)) for t in texts])
+        failed = np.concatenate([read_tokens(t, failed_spans(t)).kinds for t in texts])
+        field.fit(*graph, doubt=(graph[1] == OTHER) & (failed < OTHER))
     return field
 
 
-def find_spans(texts: list[str], field: SkipChainField, least: float = 0.9) -> list[tuple[list[Span], list[Span]]]:
+def find_spans(texts: list[str], field: SkipChainField, least: float = 0.7) -> list[tuple[list[Span], list[Span]]]:
     """For each text what the patterns find, and that with what the field adds, by kind and start."""
     out = [(base, base) for base in map(base_spans, texts)]
     held: list[tuple[int, Tokens]] = []
