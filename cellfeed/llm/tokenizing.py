@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 
 # Pieces kept by a worker, about 250 bytes each; the store starts anew when it is full.
 MAX_PIECES = 900_000
-# Characters encoded at a time, to bound working memory; a longer text is taken by itself, whole.
+# Bytes encoded at a time, to bound working memory; a longer text is taken by itself, whole.
 PORTION = 6_000_000
 # The characters with Unicode's White_Space property.
 SPACES = "\t\n\v\f\r \x85\xa0" + "".join(
@@ -51,23 +51,42 @@ class PieceStore:
         self.slots: dict[str, int] = {}
         self.ids = np.zeros(1 << 20, np.uint32)
         self.starts = np.zeros(1 << 18, np.int64)
-        self.kinds = np.zeros((1 << 18, 2), np.int8)  # end_kind, least_kind
 
-    def add(self, pieces: list[str], found: list[list[int]]) -> None:
+    def add(self, pieces: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        """Keep the ids of new pieces, given one after another with the number that each has."""
         n, at = len(self.slots), int(self.starts[len(self.slots)])
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        total = int(sizes.sum())
-        while at + total > len(self.ids):
+        while at + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while n + len(pieces) + 1 > len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-            self.kinds = np.concatenate([self.kinds, np.zeros_like(self.kinds)])
-        self.ids[at : at + total] = np.fromiter((i for x in found for i in x), np.uint32, total)
+        self.ids[at : at + len(ids)] = ids
         self.starts[n + 1 : n + 1 + len(pieces)] = at + np.cumsum(sizes)
-        self.kinds[n : n + len(pieces), 0] = np.fromiter(map(end_kind, pieces), np.int8, len(pieces))
-        self.kinds[n : n + len(pieces), 1] = np.fromiter(map(least_kind, pieces), np.int8, len(pieces))
         self.slots.update(zip(pieces, range(n, n + len(pieces))))
 
+    def find(self, pieces: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.slots.__getitem__, pieces), np.int64, len(pieces))
+
+    def join(self, slot: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, number of ids of each text) where text k has the pieces slot[edges[k]:edges[k + 1]]."""
+        size = self.starts[slot + 1] - self.starts[slot]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        at = np.repeat(self.starts[slot] - ends[:-1], size)
+        at += np.arange(len(at))
+        return self.ids[at], np.diff(ends[edges])
+
+
+def runs(column: pa.Array, size: int = PORTION) -> Iterator[pa.Array]:
+    """Consecutive runs of the texts of about ``size`` bytes each; null is ""."""
+    column = pc.fill_null(column, "").cast(pa.large_string())
+    run = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False)) // size
+    edges = [0, *(np.flatnonzero(np.diff(run)) + 1), len(column)]
+    yield from (column.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
+
+
+def flat(found: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    return np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum())), sizes
+
 
 class TextEncoder:
     """Encodes texts to token ids, without special tokens around them."""
@@ -90,36 +109,34 @@ class TextEncoder:
             and not before.get("add_prefix_space", True)
         )
         self.added = [t["content"] for t in made.get("added_tokens") or []]
-        self.store = PieceStore()
+        self.forget()
+
+    def forget(self) -> None:
+        self.store, self.kinds = PieceStore(), np.zeros((0, 2), np.int8)  # kinds: end_kind, least_kind of each slot
 
     def _library(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _slots(self, pieces: list[str]) -> np.ndarray:
         """Slots of distinct pieces, those not yet known encoded first."""
-        new = [p for p in pieces if p not in self.store.slots]
-        self.store.add(new, self._library(new))
-        return np.fromiter(map(self.store.slots.__getitem__, pieces), np.int64, len(pieces))
+        if new := [p for p in pieces if p not in self.store.slots]:
+            self.store.add(new, *flat(self._library(new)))
+            kinds = np.array([(end_kind(p), least_kind(p)) for p in new], np.int8)
+            self.kinds = np.concatenate([self.kinds, kinds])
+        return self.store.find(pieces)
 
     def encode(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, number of ids of each text) for consecutive runs of the texts; null is "".
 
         Bytes that are no UTF-8 must have been replaced before.
         """
-        column = pc.fill_null(column, "").cast(pa.large_string())
-        chars = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False)) // PORTION
-        edges = [0, *(np.flatnonzero(np.diff(chars)) + 1), len(column)]
-        for a, b in zip(edges, edges[1:]):
-            if b > a:
-                yield self._encode(column.slice(a, b - a))
+        return map(self._encode, runs(column))
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.by_piece:
-            found = self._library(texts.to_pylist())
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            return np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum())), sizes
+            return flat(self._library(texts.to_pylist()))
         if len(self.store.slots) > MAX_PIECES:
-            self.store = PieceStore()
+            self.forget()
         marked = texts
         for c in CUT_BEFORE:
             marked = pc.replace_substring(marked, c, MARK + c)
@@ -127,29 +144,20 @@ class TextEncoder:
         edges = cut.offsets.to_numpy() - cut.offsets[0].as_py()
         words = cut.flatten().dictionary_encode()
         slot = self._slots(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        kind = self.store.kinds[slot]
+        first, kind = edges[:-1], self.kinds[slot]
         bad = np.zeros(len(slot), np.int64)
         bad[1:] = kind[:-1, 0] < kind[1:, 1]
-        bad[edges[:-1]] = 0  # a text's first piece follows none
-        bad[edges[:-1]] |= (np.diff(edges) > 1) & (kind[edges[:-1], 0] == 0)
-        wrong = np.add.reduceat(bad, edges[:-1]) > 0
+        bad[first] = (np.diff(edges) > 1) & (kind[first, 0] == 0)  # a text's first piece follows none
+        wrong = np.add.reduceat(bad, first) > 0
         whole = pc.match_substring(texts, MARK).to_numpy(zero_copy_only=False)
         for token in self.added:
             whole = whole | pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         if wrong.any() or whole.any():
             return self._mend(texts, slot, edges, wrong, whole)
-        return self._join(slot, edges)
-
-    def _join(self, slot: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        starts = self.store.starts
-        size = starts[slot + 1] - starts[slot]
-        ends = np.concatenate([[0], np.cumsum(size)])
-        at = np.repeat(starts[slot] - ends[:-1], size)
-        at += np.arange(len(at))
-        return self.store.ids[at], np.diff(ends[edges])
+        return self.store.join(slot, edges)
 
     def _mend(self, texts, slot, edges, wrong, whole) -> tuple[np.ndarray, np.ndarray]:
-        """As :meth:`_join`, with exact cuts where ``wrong`` and no cuts where ``whole``."""
+        """The texts' ids, with exact cuts where ``wrong`` and no cuts where ``whole``."""
         rows = []
         for k in range(len(texts)):
             if whole[k]:
@@ -161,7 +169,7 @@ class TextEncoder:
                     known = dict.fromkeys(pieces)
                     known = dict(zip(known, self._slots(list(known))))
                     own = np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
-                rows.append(self._join(own, np.array([0, len(own)]))[0])
+                rows.append(self.store.join(own, np.array([0, len(own)]))[0])
         return np.concatenate(rows), np.fromiter(map(len, rows), np.int64, len(rows))
 
 
