@@ -10,11 +10,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cellfeed.llm import id_planes, language, personal_data, quality, simhash, token_counts
+from cellfeed.llm import id_planes, language, maxscore, mixing, personal_data, quality, simhash, token_counts, unigram
 from cellfeed.llm.tokenizing import read_definition
 from cellfeed.workspace import new_folder
 
-BYTE_BPE = "byte_bpe_50k.json"
+BYTE_BPE, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,25 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data found in every document: counts by kind, and all spans."""
     return personal_data.find_personal_data(table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors most like each hundredth one, by the inner product of components in 1/1024ths."""
+    rows = table(spark, data_dir, "embeddings").where(
+        "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = float('inf'))"
+    )
+    terms = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
+    vectors = rows.select(F.col("vec_id").alias("id"), terms.alias("terms"))
+    return maxscore.search(vectors, vectors.where("id % 100 = 0"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text."""
+    return unigram.encode_texts(table(spark, data_dir, "documents"), tokenizer_file(PIECES))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A mixture of all sources, as even as it gets while none repeats more than 1.25 times."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    mixed = mixing.mix_sources(docs, mixing.Target(repeats=1.25))
+    return mixed.select("doc_id", "source", mixing.words().alias("n_words"))
