@@ -44,6 +44,21 @@ def least_kind(piece: str) -> int:
     return 2 if piece[:1] in (".", ",") else 1
 
 
+def byte_chars() -> dict[int, str]:
+    """How byte-level vocabularies write bytes: visible Latin-1 characters as they are, the others from U+0100 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {b: chr(256 + k) for k, b in enumerate(b for b in range(256) if b not in shown)}
+
+
+BYTE_CHARS = byte_chars()
+
+
+def in_byte_chars(word: str) -> str:
+    if word.isascii():
+        return word.replace(" ", BYTE_CHARS[32])
+    return word.encode().decode("latin-1").translate(BYTE_CHARS)
+
+
 class PieceStore:
     """Ids of pieces, one after another in a growing array; slot k holds ids[starts[k]:starts[k + 1]]."""
 
@@ -117,10 +132,16 @@ class TextEncoder:
     def _library(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _pieces(self, pieces: list[str]) -> list[list[int]]:
+        """Ids of pieces; a single word, with a blank before it or not, goes straight to the library's BPE model."""
+        word, model = [(p[1:] if p[:1] == " " else p).isalpha() for p in pieces], self.tokenizer.model
+        rest = iter(self._library([p for p, w in zip(pieces, word) if not w]))
+        return [[t.id for t in model.tokenize(in_byte_chars(p))] if w else next(rest) for p, w in zip(pieces, word)]
+
     def _slots(self, pieces: list[str]) -> np.ndarray:
         """Slots of distinct pieces, those not yet known encoded first."""
         if new := [p for p in pieces if p not in self.store.slots]:
-            self.store.add(new, *flat(self._library(new)))
+            self.store.add(new, *flat(self._pieces(new)))
             kinds = np.array([(end_kind(p), least_kind(p)) for p in new], np.int8)
             self.kinds = np.concatenate([self.kinds, kinds])
         return self.store.find(pieces)
