@@ -24,6 +24,8 @@ from cellfeed.llm.tokenizing import MARK, MAX_PIECES, PieceStore, runs
 
 MARKER = "▁"
 UNKNOWN = -1
+# Words that go through Viterbi side by side, to bound working memory.
+WORDS_AT_ONCE = 16_384
 BLANK, EMPTY = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
 WORDS = re.compile(" *[^ ]+| +")
 
@@ -166,8 +168,10 @@ class Unigram:
         edges = cut.offsets.to_numpy() - cut.offsets[0].as_py()
         words = cut.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        if new := [w for w in distinct if w not in self.store.slots]:
-            self.store.add(new, *self.viterbi([w.replace(" ", MARKER) for w in new]))
+        new = [w for w in distinct if w not in self.store.slots]
+        for k in range(0, len(new), WORDS_AT_ONCE):
+            some = new[k : k + WORDS_AT_ONCE]
+            self.store.add(some, *self.viterbi([w.replace(" ", MARKER) for w in some]))
         return self.store.join(self.store.find(distinct)[words.indices.to_numpy()], edges)
 
     def decode(self, ids: np.ndarray, sizes: np.ndarray) -> list[bytes]:
