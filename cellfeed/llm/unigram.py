@@ -20,12 +20,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from cellfeed.llm.tokenizing import MARK, MAX_PIECES, PieceStore, runs
+from cellfeed.llm.tokenizing import MARK, PieceStore, runs
 
 MARKER = "▁"
 UNKNOWN = -1
 # Words that go through Viterbi side by side, to bound working memory.
 WORDS_AT_ONCE = 16_384
+# Words kept by a worker; the store starts anew when it is full.
+MAX_WORDS = 400_000
 BLANK, EMPTY = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
 WORDS = re.compile(" *[^ ]+| +")
 
@@ -153,7 +155,7 @@ class Unigram:
         return map(self._encode, runs(column))
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.store.slots) > MAX_PIECES:
+        if len(self.store.slots) > MAX_WORDS:
             self.store = PieceStore()
         texts = pc.replace_substring(texts, MARKER, " ")
         led = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(BLANK, texts, EMPTY))
@@ -224,7 +226,7 @@ def token_ids(vocabulary, name: str) -> Column:
             sizes.append(size)
             same += [a == b for a, b in zip(model.decode(found, size), texts.cast(pa.large_binary()).to_pylist())]
         edges = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
-        lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(ids).astype(np.int32)))
+        lists = pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(ids).view(np.int32)))
         return pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], ["token_ids", "restored"])
 
     kind = T.StructType([T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("restored", T.BooleanType())])
