@@ -20,6 +20,7 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
+    "maxNumLen": "2147483647",
 }
 
 

@@ -7,6 +7,8 @@ invalid sequences replaced by U+FFFD, one per maximal subpart.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, functions as F
 
 # UTF-8 byte order mark, seen one character per byte.
@@ -24,7 +26,7 @@ def split_lines(content: Column) -> Column:
     n = F.size(parts)
     trimmed = (
         F.when(text == "", F.array().cast("array<string>"))
-        .when(text.rlike("[\r\n]$"), F.slice(parts, 1, n - 1))
+        .when(text.rlike("[\r\n]\\z"), F.slice(parts, 1, n - 1))
         .otherwise(parts)
     )
     return F.transform(trimmed, lambda s: F.encode(s, "ISO-8859-1"))
@@ -41,7 +43,11 @@ def is_valid_line(raw: Column) -> Column:
 
 
 def hidden_path(path: Column, root: str) -> Column:
-    """True when the file name, or a folder below ``root``, starts with '_' or '.'."""
-    root = root.rstrip("/") + "/"
+    """True when the file name, or a folder below ``root``, starts with '_' or '.'.
+
+    The paths may differ in how they write the file system: ``file:/a`` is ``/a``.
+    """
+    scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+    root, path = re.sub(scheme, "", root).rstrip("/") + "/", F.regexp_replace(path, scheme, "")
     rel = F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)
     return rel.rlike(r"(^|/)[_.]")

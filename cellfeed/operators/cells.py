@@ -38,12 +38,6 @@ def scan_column(cells: DataFrame, family: str, qualifier: str) -> DataFrame:
     return newest(col.select("row_key", "value", "version"), ["row_key"])
 
 
-def merge_writes(store: DataFrame, writes: DataFrame) -> DataFrame:
-    """Cells of a store followed by a batch of writes (write ids and times play no part)."""
-    cols = ["row_key", "family", "qualifier", "value", "version"]
-    return store.select(*cols).unionByName(writes.select(*cols))
-
-
 def version_history(cells: DataFrame) -> DataFrame:
     """Per identity: stored rows, distinct versions, oldest and newest, and a tie flag.
 
@@ -103,16 +97,6 @@ def column_census(cells: DataFrame) -> DataFrame:
     )
 
 
-def to_cells(df: DataFrame, key: str, value: str, family: str, qualifier: str) -> DataFrame:
-    """Put a value column, unparsed, into one configured column of each row."""
-    return df.select(
-        F.col(key).alias("row_key"),
-        F.lit(family).alias("family"),
-        F.lit(qualifier).alias("qualifier"),
-        F.col(value).alias("value"),
-    )
-
-
 def keyed_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """Distinct line values with their content keys (row_key, value).
 
@@ -124,15 +108,3 @@ def keyed_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     return distinct.select(content_key("value").alias("row_key"), "value")
 
 
-def to_rows(cells: DataFrame) -> DataFrame:
-    """Gather cells into one sparse row per (row_key, family): a qualifier-to-value map."""
-    return cells.groupBy("row_key", "family").agg(
-        F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("columns")
-    )
-
-
-def to_wide(cells: DataFrame, qualifiers: list[str]) -> DataFrame:
-    """One row per row_key with one column per chosen qualifier (null when absent)."""
-    return to_rows(cells).select(
-        "row_key", *[F.col("columns").getItem(q).alias(q) for q in qualifiers]
-    )

@@ -8,18 +8,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from cellfeed.functions.keys import key_prefix
 
 KEY_BITS = 32
 KEY_MAX = (1 << KEY_BITS) - 1
 
-# Largest plan table joined by broadcast; larger plan tables are processed in
-# broadcast-sized chunks.
-BROADCAST_PLAN_LIMIT = 100_000
-
-
 def distinct_keys(cells: DataFrame) -> DataFrame:
     """One row per distinct row_key with its integer position ``k``."""
     return cells.select("row_key").distinct().select("row_key", key_prefix("row_key").alias("k"))
@@ -27,7 +22,7 @@ def distinct_keys(cells: DataFrame) -> DataFrame:
 
 def plan_steps(plans: DataFrame) -> DataFrame:
     """Usable plans with their step: floor((hi - lo) / (n_splits + 1)) >= 1 and lo <= hi."""
-    step = F.floor((F.col("hi") - F.col("lo")) / (F.col("n_splits") + 1)).cast("bigint")
+    step = F.expr("cast((cast(hi as decimal(20, 0)) - lo) div (n_splits + 1) as bigint)")
     return (
         plans.select("plan_id", "lo", "hi", "n_splits")
         .withColumn("step", step)
@@ -37,69 +32,57 @@ def plan_steps(plans: DataFrame) -> DataFrame:
 
 def range_id(k, lo, hi, n_splits, step):
     """Range of key ``k`` under a plan, null outside [lo, hi]; the last range takes the rest."""
-    rid = F.least(F.floor((k - lo) / step), n_splits.cast("bigint")).cast("int")
+    whole = (k - lo - F.pmod(k - lo, step)) / step  # exact: the quotient has at most KEY_BITS bits
+    rid = F.least(whole.cast("bigint"), n_splits.cast("bigint")).cast("int")
     return F.when(k.between(lo, hi), rid)
 
 
-def _in_range_counts(keys: DataFrame, usable: DataFrame) -> DataFrame:
-    joined = keys.join(
-        F.broadcast(usable), F.col("k").between(F.col("lo"), F.col("hi")), "inner"
+def _keys_below(keys: DataFrame, points: DataFrame) -> DataFrame:
+    """x, below: how many row keys lie below each distinct point x of the key space.
+
+    Keys are counted once by their high half, whose running sums take at most
+    2**16 rows; only the keys that share a point's high half are looked at again.
+    """
+    half = KEY_BITS // 2
+    counted = keys.groupBy("k").agg(F.count("*").alias("n")).withColumn("part", F.shiftright("k", half))
+    sums = counted.groupBy("part").agg(F.sum("n").alias("n"))
+    every = keys.sparkSession.range((1 << half) + 1).select(F.col("id").alias("part"))
+    order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = every.join(sums, "part", "left").select("part", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before"))
+    points = points.select("x").distinct().withColumn("part", F.shiftright("x", half))
+    near = points.join(counted, "part").where("k < x").groupBy("x").agg(F.sum("n").alias("near"))
+    return points.join(before, "part").join(near, "x", "left").select(
+        "x", (F.col("before") + F.coalesce("near", F.lit(0))).alias("below")
     )
-    rid = range_id(F.col("k"), F.col("lo"), F.col("hi"), F.col("n_splits"), F.col("step"))
-    return joined.groupBy("plan_id", rid.alias("range_id")).agg(F.count("*").alias("row_keys"))
 
 
 def key_range_counts(cells: DataFrame, plans: DataFrame) -> DataFrame:
     """Per plan and range_id (0..n_splits, empty ranges included): distinct row keys.
 
     Keys outside a plan's span are counted in one extra row with a null
-    range_id, present only when there are some.  Keys are matched to plans by
-    a range condition against the broadcast plan table, whose size is checked
-    first; each key meets each plan once and the counts are combined on the
-    map side.
+    range_id, present only when there are some.  A range's count is the
+    difference of the keys below its two ends, so keys and plans never meet.
     """
-    keys = distinct_keys(cells).select("k")
-    usable = plan_steps(plans)
-    n_plans = usable.count()
-    if n_plans <= BROADCAST_PLAN_LIMIT:
-        counts = _in_range_counts(keys, usable)
-    else:
-        chunks = math.ceil(n_plans / BROADCAST_PLAN_LIMIT)
-        chunk = F.pmod(F.xxhash64("plan_id"), F.lit(chunks))
-        counts = None
-        for i in range(chunks):
-            part = _in_range_counts(keys, usable.where(chunk == i))
-            counts = part if counts is None else counts.unionByName(part)
-
-    ranges = usable.select(
-        "plan_id", "lo", "hi", "step", F.explode(F.sequence(F.lit(0), F.col("n_splits"))).alias("range_id")
-    )
+    keys, usable = distinct_keys(cells).select("k"), plan_steps(plans)
+    inner = usable.select("plan_id", "lo", "hi", "step", "n_splits", F.explode(F.sequence(F.lit(0), F.col("n_splits"))).alias("range_id"))
     start = F.col("lo") + F.col("range_id").cast("bigint") * F.col("step")
-    end = F.when(F.col("range_id") == F.col("n_splits_"), F.col("hi")).otherwise(start + F.col("step") - 1)
-    ranges = ranges.join(usable.select("plan_id", F.col("n_splits").alias("n_splits_")), "plan_id")
-    inside = ranges.join(counts, ["plan_id", "range_id"], "left").select(
-        "plan_id",
-        F.col("range_id").cast("int").alias("range_id"),
-        start.alias("range_start"),
-        end.alias("range_end"),
-        F.coalesce("row_keys", F.lit(0)).cast("bigint").alias("row_keys"),
-    )
-    total = keys.agg(F.count("*").alias("total"))
-    per_plan = counts.groupBy("plan_id").agg(F.sum("row_keys").alias("inside"))
-    outside = (
-        usable.select("plan_id")
-        .join(per_plan, "plan_id", "left")
-        .crossJoin(F.broadcast(total))
-        .select(
-            "plan_id",
-            F.lit(None).cast("int").alias("range_id"),
-            F.lit(None).cast("bigint").alias("range_start"),
-            F.lit(None).cast("bigint").alias("range_end"),
-            (F.col("total") - F.coalesce("inside", F.lit(0))).cast("bigint").alias("row_keys"),
-        )
-        .where(F.col("row_keys") > 0)
-    )
-    return inside.unionByName(outside)
+    end = F.when(F.col("range_id") == F.col("n_splits"), F.col("hi")).otherwise(start + F.col("step") - 1)
+    spans = inner.select("plan_id", F.col("range_id").cast("int").alias("range_id"), start.alias("range_start"), end.alias("range_end"))
+    whole = usable.select("plan_id", F.lit(None).cast("int").alias("range_id"), F.col("lo").alias("range_start"), F.col("hi").alias("range_end"))
+    # Points outside the key space have no keys, or all of them, below.
+    clip = lambda x: F.greatest(F.lit(0), F.least(F.lit(KEY_MAX + 1), x)).cast("bigint")
+    after = F.when(F.col("range_end") > KEY_MAX, KEY_MAX + 1).otherwise(F.col("range_end") + 1)
+    spans = spans.unionByName(whole).withColumns({"a": clip(F.col("range_start")), "b": clip(after)})
+    points = spans.select(F.explode(F.array("a", "b", F.lit(KEY_MAX + 1).cast("bigint"))).alias("x"))
+    below = _keys_below(keys, points)
+    at = lambda name: below.select(F.col("x").alias(name), F.col("below").alias(f"below_{name}"))
+    counted = spans.withColumn("all", F.lit(KEY_MAX + 1).cast("bigint")).join(at("a"), "a").join(at("b"), "b").join(at("all"), "all")
+    inside = F.col("below_b") - F.col("below_a")
+    outside = F.col("range_id").isNull()
+    return counted.select(
+        "plan_id", "range_id", F.when(~outside, F.col("range_start")).alias("range_start"), F.when(~outside, F.col("range_end")).alias("range_end"),
+        F.when(outside, F.col("below_all") - inside).otherwise(inside).cast("bigint").alias("row_keys"),
+    ).where(~outside | (F.col("row_keys") > 0))
 
 
 def assign_key_ranges(cells: DataFrame, plan: DataFrame) -> DataFrame:

@@ -94,10 +94,10 @@ def explode_fields(
     )
 
 
-def rejects(classified: DataFrame, reason: str) -> DataFrame:
-    """row_key, reason, payload for each record refused by one job."""
+def rejects(classified: DataFrame, reason: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """row_key, reason, payload and the columns ``carry`` for each record refused by one job."""
     return classified.where(F.col(reason).isNotNull()).select(
-        "row_key", F.col(reason).alias("reason"), "payload"
+        "row_key", F.col(reason).alias("reason"), "payload", *carry
     )
 
 

@@ -1,69 +1,25 @@
-"""One-pass, small-memory estimates: distinct counts and heavy hitters.
-
-Distinct counts use Spark's HyperLogLog++ aggregate.  Heavy hitters use the
-Misra-Gries summary: each partition keeps at most ``capacity`` counters, the
-partition summaries are merged with a grouped sum, and every estimate is low
-by at most N / (capacity + 1).  Only the summaries, never the rows, cross the
-shuffle.
-"""
+"""One-pass, small-memory estimates of heavy hitters."""
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-# Misra-Gries counters kept per partition.
-HEAVY_HITTER_CAPACITY = 20_000
-
-
-def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
-    """One row: an estimate of the distinct values of ``col`` (relative s.d. ``rsd``)."""
-    return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias("distinct"))
-
-
-def _misra_gries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            for item, n in pdf["item"].value_counts(dropna=True).items():
-                counters[item] = counters.get(item, 0) + int(n)
-            if len(counters) > capacity:
-                # Subtract the (capacity+1)-th largest count; keep what stays positive.
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        out = pd.DataFrame(
-            {"item": list(counters.keys()), "n": list(counters.values()), "rows": 0}
-        )
-        total = pd.DataFrame({"item": [None], "n": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    return summarise
+# Values that the summary tracks; the error of a count is at most a small multiple of rows / TRACKED.
+TRACKED = 100_000
 
 
-def heavy_hitters(
-    df: DataFrame, col: str, share: float, capacity: int = HEAVY_HITTER_CAPACITY
-) -> DataFrame:
-    """Values whose count is at least ``share`` of the rows, with estimated counts.
+def heavy_hitters(df: DataFrame, col: str, share: float) -> DataFrame:
+    """Values of ``col`` that hold at least ``share`` of the rows, with estimated counts.
 
-    Reported are values whose estimate reaches ``share * 3/4`` of N, so every
-    value at ``share`` is found and none under ``share / 2`` is, as long as
-    N / (capacity + 1) stays below ``share / 4`` of N.  The estimate adds back
-    half the error bound.
+    Reported are values whose estimate reaches three quarters of that, so every
+    value at ``share`` is found and none below half of it is.
     """
-    summaries = df.select(F.col(col).alias("item")).mapInPandas(
-        _misra_gries(capacity), "item string, n long, rows long"
+    most = int(2 / share)
+    found = df.where(F.col(col).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{col}`, {most}, {TRACKED})").alias("top"), F.count("*").alias("rows")
     )
-    merged = summaries.groupBy("item").agg(F.sum("n").alias("n"), F.sum("rows").alias("rows"))
-    total = merged.agg(F.sum("rows").alias("total"))
-    # Merged summaries are low by at most N / (capacity + 1) in total.
-    est = F.col("n") + F.col("total") / (capacity + 1) / 2
     return (
-        merged.where(F.col("item").isNotNull())
-        .crossJoin(F.broadcast(total))
-        .where(F.col("n") >= F.col("total") * share * 0.75)
-        .select(F.col("item").alias(col), est.cast("double").alias("count"))
+        found.select("rows", F.explode("top").alias("t"))
+        .where(F.col("t.count") >= F.col("rows") * share * 0.75)
+        .select(F.col("t.item").alias(col), F.col("t.count").cast("double").alias("count"))
     )

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from typing import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from cellfeed.operators.requests import resolve_requests
 from cellfeed.plans.importing import run_import
 from cellfeed.plans.records import run_count, run_flatten, run_route
-from cellfeed.sources.files import file_lines, read_folder
+from cellfeed.sources.files import read_folder
 from cellfeed.sources.tables import read_cells
 
 
@@ -30,14 +32,19 @@ def table_locator(warehouse: str) -> Callable[[str], str]:
 
 
 def dispatch(spark: SparkSession, runs: DataFrame, locate: Callable[[str], str]) -> list[dict]:
-    """Run every accepted invocation; return one report per run (accepted or not)."""
+    """Run every accepted invocation; return one report for each.
+
+    A run that fails is reported with its error and does not stop the others.
+    """
     reports = []
     programs = runs.select("run_id", "program")
     resolved = resolve_requests(runs).join(programs, "run_id")
-    for r in resolved.orderBy("run_id").collect():
-        report = {"run_id": r.run_id, "accepted": r.accepted, "error": r.error, "counters": None}
-        if r.accepted:
+    for r in resolved.where("accepted").orderBy("run_id").toLocalIterator():
+        report = {"run_id": r.run_id, "error": None, "counters": None}
+        try:
             report["counters"] = _run_one(spark, r, locate)
+        except (PySparkException, Py4JJavaError) as failure:
+            report["error"] = str(failure).splitlines()[0]
         reports.append(report)
     return reports
 
@@ -45,9 +52,7 @@ def dispatch(spark: SparkSession, runs: DataFrame, locate: Callable[[str], str])
 def _run_one(spark: SparkSession, r, locate: Callable[[str], str]) -> dict:
     fam, qual = r.family, r.qualifier
     if r.program == "import_lines":
-        source = locate(r.source)
-        lines = file_lines(read_folder(spark, source), source)
-        return run_import(lines, locate(r.target), fam, qual)
+        return run_import(read_folder(spark, locate(r.source)), locate(r.target), fam, qual)
     cells = read_cells(spark, locate(r.source))
     if r.program == "flatten_json":
         target = locate(r.target)

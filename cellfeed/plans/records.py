@@ -158,17 +158,18 @@ def run_count(cells: DataFrame, output: str, reject_table: str, family: str = "d
     """Count records per author into one sorted text file; write the rejects.
 
     The text write fails when ``output`` exists.  ``outputs["frame"]`` holds
-    the counts as written (read from the checkpointed sort, not recomputed).
+    the counts as written (read from the checkpointed sort, not recomputed), and
+    ``outputs["lines"]`` the file's lines with their numbers.
     """
     classified = judge(scan_records(cells, family, qualifier), field=field).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        sorted_lines, _ = count_lines(count_by_field(classified, field), field)
+        sorted_lines, numbered = count_lines(count_by_field(classified, field), field)
         write_sorted_text(sorted_lines, output)
         write_new(rejects(classified, "count_reason"), reject_table)
         counters = _counters(classified, "count_reason")
     finally:
         classified.unpersist()
     frame = sorted_lines.select(field, "count")
-    return JobResult(counters, {"counts": output, "rejects": reject_table, "frame": frame})
+    return JobResult(counters, {"counts": output, "rejects": reject_table, "frame": frame, "lines": numbered})

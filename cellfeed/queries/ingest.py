@@ -10,7 +10,7 @@ from cellfeed.operators.cells import visible_cells
 from cellfeed.plans.importing import import_counters as import_counter_report
 from cellfeed.plans.importing import import_lines as import_cells
 from cellfeed.plans.importing import run_import
-from cellfeed.plans.records import count_by_field, flatten_cells, judge, route_info, route_link, run_flatten, run_route
+from cellfeed.plans.records import count_by_field, judge, run_flatten, run_route
 from cellfeed.queries.inputs import DROP_FOLDER, table
 from cellfeed.sources import files as file_source
 from cellfeed.sources.tables import read_cells, write_new
@@ -131,15 +131,3 @@ def route_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def flatten_lines_in_memory(lines: DataFrame) -> DataFrame:
-    """Flattened cells of fresh lines without writing any table (for previews)."""
-    cells = import_cells(lines).select("row_key", F.col("value").alias("payload"))
-    return flatten_cells(judge(cells))
-
-
-def route_lines_in_memory(lines: DataFrame) -> DataFrame:
-    """Routed cells (target info or link) of fresh lines without writing any table."""
-    judged = judge(import_cells(lines).select("row_key", F.col("value").alias("payload")))
-    return route_info(judged).select(F.lit("info").alias("target"), "*").unionByName(
-        route_link(judged).select(F.lit("link").alias("target"), "*")
-    )

@@ -81,14 +81,12 @@ def count_by_author_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_author_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the author count job; return the lines of its single text file, numbered."""
-    out = new_folder(spark, "author-counts")
-    run_count(cell_store(spark, data_dir), out, new_folder(spark, "count-rejects"))
-    text = spark.read.text(out)
-    lines = text.select(F.col("value").alias("line"))
-    author = F.regexp_extract("line", r"(?s)^(.*)\t[0-9]+$", 1)
-    _, numbered = sort_and_number(lines.withColumn("_author", author), ["_author"])
-    return numbered.select("line_no", "line")
+    """Run the author count job; return line_no and line of its text file, one row for each author.
+
+    The rows come from the sort that wrote the file, since an author may hold a line break.
+    """
+    folders = new_folder(spark, "author-counts"), new_folder(spark, "count-rejects")
+    return run_count(cell_store(spark, data_dir), *folders).outputs["lines"]
 
 
 def extract_author(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,9 @@ def write_cells_by_key_range(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = table(spark, data_dir, "range_plans").where(F.col("plan_id") == LAYOUT_PLAN_ID)
     labelled = ranges.assign_key_ranges(visible, plan)
     out = new_folder(spark, "by-range")
-    labelled.write.mode("errorifexists").partitionBy("range_id").parquet(out)
+    # A range's rows meet in a few tasks, so that not every task writes into every range's folder.
+    salt = F.pmod(F.xxhash64("row_key"), F.lit(4))
+    labelled.repartition("range_id", salt).write.mode("errorifexists").partitionBy("range_id").parquet(out)
     schema = T.StructType(CELL_SCHEMA.fields + [T.StructField("range_id", T.IntegerType())])
     return spark.read.schema(schema).parquet(out)
 

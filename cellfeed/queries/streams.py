@@ -19,38 +19,38 @@ _CELLS = ["row_key", "family", "qualifier", "value"]
 
 def stream_import_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, counters, ck = (new_folder(spark, n) for n in ("raw", "line-counters", "stream"))
-    jobs.import_lines_stream(jobs.table_stream(spark, data_dir, "feed_lines", 1), raw, counters, ck)
+    jobs.import_lines_stream(jobs.table_stream(spark, data_dir, "feed_lines"), raw, counters, ck)
     return jobs.visible(spark, raw).select(*_CELLS)
 
 
 def stream_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, ck = new_folder(spark, "raw"), new_folder(spark, "stream")
-    files = jobs.table_stream(spark, data_dir, "feed_files", 1)
+    files = jobs.table_stream(spark, data_dir, "feed_files")
     jobs.import_files_stream(files, DROP_FOLDER, raw, ck)
     return jobs.visible(spark, raw).select(*_CELLS)
 
 
 def stream_count_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, ck = new_folder(spark, "author-counts"), new_folder(spark, "stream")
-    jobs.count_authors_stream(jobs.table_stream(spark, data_dir, "feed_lines", 1), counts, ck)
+    jobs.count_authors_stream(jobs.table_stream(spark, data_dir, "feed_lines"), counts, ck)
     return jobs.latest_counts(spark, counts)
 
 
 def stream_upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     layer, ck = new_folder(spark, "store-writes"), new_folder(spark, "stream")
-    jobs.upsert_stream(jobs.table_stream(spark, data_dir, "cell_writes", 1), layer, ck)
+    jobs.upsert_stream(jobs.table_stream(spark, data_dir, "cell_writes"), layer, ck)
     return jobs.visible(spark, path(data_dir, "cell_store"), layer)
 
 
 def stream_flatten_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     flat, rej, ck = (new_folder(spark, n) for n in ("flat", "flat-rejects", "stream"))
-    jobs.flatten_writes_stream(jobs.table_stream(spark, data_dir, "cell_writes", 1), flat, rej, ck)
+    jobs.flatten_writes_stream(jobs.table_stream(spark, data_dir, "cell_writes"), flat, rej, ck)
     return jobs.visible(spark, flat).select(*_CELLS)
 
 
 def stream_route_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     info, link, rej, ck = (new_folder(spark, n) for n in ("info", "link", "route-rejects", "stream"))
-    jobs.route_writes_stream(jobs.table_stream(spark, data_dir, "cell_writes", 1), info, link, rej, ck)
+    jobs.route_writes_stream(jobs.table_stream(spark, data_dir, "cell_writes"), info, link, rej, ck)
     parts = [
         jobs.visible(spark, where).select(F.lit(target).alias("target"), *_CELLS)
         for target, where in (("info", info), ("link", link))
@@ -61,5 +61,12 @@ def stream_route_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_count_by_author_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     state, deltas, ck = (new_folder(spark, n) for n in ("author-state", "author-deltas", "stream"))
     jobs.seed_author_state(cell_store(spark, data_dir), state)
-    jobs.author_deltas_stream(jobs.table_stream(spark, data_dir, "cell_writes", 1), state, deltas, ck)
+    jobs.author_deltas_stream(jobs.table_stream(spark, data_dir, "cell_writes"), state, deltas, ck)
     return jobs.author_counts(spark, state, deltas)
+
+
+def flatten_writes_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The writes that the streaming flatten refuses, with the reason; a redelivered write counts once."""
+    flat, rej, ck = (new_folder(spark, n) for n in ("flat", "flat-rejects", "stream"))
+    jobs.flatten_writes_stream(jobs.table_stream(spark, data_dir, "cell_writes"), flat, rej, ck)
+    return jobs.refused(spark, rej)

@@ -3,34 +3,37 @@
 A file table has one row per file with ``file_path`` and ``content`` (the
 file's bytes).  It comes either from a stored table of files or from a folder
 read with Spark's ``binaryFile`` source; both go through :func:`file_lines`.
-Decompression of ``.gz`` content is the only step that runs in Python, as an
-Arrow-batched pandas UDF; splitting, decoding and validation stay in the JVM.
+Decompression of ``.gz`` content is the only step that runs in Python; splitting, decoding and validation stay in the JVM.
 """
 
 from __future__ import annotations
 
-import gzip
 import zlib
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from cellfeed.functions.text import decode_line, hidden_path, is_valid_line, split_lines
 
 
-@F.pandas_udf(T.BinaryType())
-def gunzip(content: pd.Series, compressed: pd.Series) -> pd.Series:
-    """Decompress gzip content where ``compressed`` is set; pass others through."""
+def gunzip(data: bytes) -> bytes:
+    """The content of gzip data of one or more members; what follows the last member is ignored.
+
+    Damaged or incomplete data fail: a file must not shrink or vanish unnoticed.
+    """
+    out = []
+    while data[:2] == b"\x1f\x8b" or not out:
+        member = zlib.decompressobj(wbits=31)
+        out.append(member.decompress(data))
+        if not member.eof:
+            raise ValueError("a gzip file ends before its content does")
+        data = member.unused_data
+    return b"".join(out)
 
-    def one(data, flag):
-        if data is None or not flag:
-            return data
-        try:
-            return gzip.decompress(bytes(data))
-        except (OSError, EOFError, zlib.error):
-            return None
 
-    return pd.Series([one(d, f) for d, f in zip(content, compressed)], dtype=object)
+@F.arrow_udf(T.BinaryType())
+def gunzipped(content: pa.Array) -> pa.Array:
+    return pa.array([None if c is None else gunzip(c) if c else b"" for c in content.to_pylist()], pa.binary())
 
 
 def with_file_status(files: DataFrame, root: str) -> DataFrame:
@@ -39,7 +42,11 @@ def with_file_status(files: DataFrame, root: str) -> DataFrame:
     compressed = path.endswith(".gz")
     read = ~hidden_path(path, root)
     return files.withColumn("read", read).withColumn("compressed", compressed).withColumn(
-        "data", F.when(F.col("read"), gunzip(F.col("content"), compressed))
+        "data",
+        # Only compressed content goes through Python.
+        F.when(F.col("read") & ~compressed, F.col("content")).otherwise(
+            gunzipped(F.when(F.col("read") & compressed, F.col("content")))
+        ),
     )
 
 
@@ -67,18 +74,10 @@ def read_lines(files: DataFrame, root: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A file table (file_path, content, modified_at) for every file below ``path``.
+    """``line`` for every line of the text files below ``path``.
 
-    Spark's file listing already leaves out names starting with '_' or '.';
-    :func:`file_lines` applies the same rule to every folder below ``path``.
+    Spark splits large files, decompresses by file ending, skips names that
+    start with '_' or '.' below ``path``, and fails on damaged compressed files.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(path)
-        .select(
-            F.col("path").alias("file_path"),
-            "content",
-            F.col("modificationTime").alias("modified_at"),
-        )
-    )
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    return text.select(F.make_valid_utf8("value").alias("line"))

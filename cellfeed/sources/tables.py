@@ -18,20 +18,18 @@ from cellfeed.schemas import CELL_SCHEMA
 from cellfeed.workspace import path_exists
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A named Parquet table below ``folder``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
 def read_cells(spark: SparkSession, *paths: str) -> DataFrame:
-    """All stored cell versions of the locations that exist, with the fixed schema.
+    """All stored cell versions of the locations, which must exist, with the fixed schema.
 
     The explicit schema keeps families such as '007' as text.
     """
+    return spark.read.schema(CELL_SCHEMA).parquet(*paths)
+
+
+def read_output(spark: SparkSession, *paths: str) -> DataFrame:
+    """As :func:`read_cells`, for a job's own tables: one that got no cells yet reads as empty."""
     present = [p for p in paths if path_exists(spark, p)]
-    if not present:
-        return spark.createDataFrame([], CELL_SCHEMA)
-    return spark.read.schema(CELL_SCHEMA).parquet(*present)
+    return read_cells(spark, *present) if present else spark.createDataFrame([], CELL_SCHEMA)
 
 
 def now_version() -> int:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellfeed.functions.keys import content_key
@@ -14,26 +14,23 @@ from cellfeed.plans.importing import import_lines
 from cellfeed.plans.records import extract_field, flatten_cells, judge, route_info, route_link
 from cellfeed.operators.records import rejects
 from cellfeed.sources.files import file_lines
-from cellfeed.sources.tables import append_cells, read_cells
-from cellfeed.workspace import path_exists
+from cellfeed.sources.tables import append_cells, read_output
+from cellfeed.workspace import is_folder, path_exists
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet files named ``name`` arriving in ``folder`` (schema from what is there)."""
-    pattern = f"{name}.parquet" if "*" not in name and not name.endswith(".parquet") else name
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Stream the Parquet files of the table ``name`` in ``folder``: one file, or a folder of part files."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
-def folder_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def folder_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream raw files arriving anywhere below ``folder`` as (file_path, content)."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     reader = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", "true")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(folder).select(F.col("path").alias("file_path"), "content")
 
 
@@ -110,11 +107,31 @@ def latest_counts(spark: SparkSession, counts: str) -> DataFrame:
 # ---------------------------------------------------------------- writes
 
 def _json_writes(batch: DataFrame, family: str, qualifier: str) -> DataFrame:
+    """The batch's writes to one column; ``tie`` orders a row's writes of one version by their values."""
+    order = Window.partitionBy("row_key", "version").orderBy("value")
+    ids = [c for c in ("write_id",) if c in batch.columns]
     return batch.where((F.col("family") == family) & (F.col("qualifier") == qualifier)).select(
-        "row_key", F.col("value").alias("payload"), "version"
+        *ids, "row_key", F.col("value").alias("payload"), "version", F.dense_rank().over(order).alias("tie")
     )
 
 
+def _ids(writes: DataFrame) -> tuple[str, ...]:
+    return tuple(c for c in ("write_id", "version") if c in writes.columns)
+
+
+def refused(spark: SparkSession, reject_table: str) -> DataFrame:
+    """write_id, row_key, version, reason and payload of the refused writes; a redelivered write counts once."""
+    schema = "write_id long, row_key string, version long, reason string, payload string"
+    found = path_exists(spark, reject_table)
+    rows = spark.read.schema(schema).parquet(reject_table) if found else spark.createDataFrame([], schema)
+    return rows.dropDuplicates(["write_id"])
+
+
+def _settled(cells: DataFrame) -> DataFrame:
+    """One value for each cell and version: that of the greatest write that holds the cell."""
+    return cells.groupBy("row_key", "family", "qualifier", "version").agg(F.max_by("value", "tie").alias("value"))
+
+
 def upsert_stream(writes: DataFrame, layer: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append each batch of cell writes to the store's writable layer."""
 
@@ -131,8 +148,8 @@ def flatten_writes_stream(writes: DataFrame, table: str, reject_table: str, chec
     def handle(batch: DataFrame, batch_id: int) -> None:
         judged = judge(_json_writes(batch, family, qualifier)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            append_cells(flatten_cells(judged, family, carry=("version",)), table)
-            _write_batch_part(rejects(judged, "flatten_reason"), reject_table, batch_id)
+            append_cells(_settled(flatten_cells(judged, family, carry=("version", "tie"))), table)
+            _write_batch_part(rejects(judged, "flatten_reason", _ids(judged)), reject_table, batch_id)
         finally:
             judged.unpersist()
 
@@ -146,9 +163,9 @@ def route_writes_stream(writes: DataFrame, info: str, link: str, reject_table: s
     def handle(batch: DataFrame, batch_id: int) -> None:
         judged = judge(_json_writes(batch, family, qualifier)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            append_cells(route_info(judged, family, carry=("version",)), info)
-            append_cells(route_link(judged, family, carry=("version",)), link)
-            _write_batch_part(rejects(judged, "route_reason"), reject_table, batch_id)
+            append_cells(_settled(route_info(judged, family, carry=("version", "tie"))), info)
+            append_cells(_settled(route_link(judged, family, carry=("version", "tie"))), link)
+            _write_batch_part(rejects(judged, "route_reason", _ids(judged)), reject_table, batch_id)
         finally:
             judged.unpersist()
 
@@ -229,7 +246,7 @@ def author_counts(spark: SparkSession, state: str, deltas: str) -> DataFrame:
         .groupBy("author")
         .agg(F.count("*").alias("delta"))
     )
-    changes = spark.read.parquet(deltas).select("author", "delta") if _has_rows_path(spark, deltas) else None
+    changes = spark.read.parquet(deltas).select("author", "delta") if path_exists(spark, deltas) else None
     all_changes = base if changes is None else base.unionByName(changes)
     return (
         all_changes.groupBy("author")
@@ -238,9 +255,5 @@ def author_counts(spark: SparkSession, state: str, deltas: str) -> DataFrame:
     )
 
 
-def _has_rows_path(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
-
-
 def visible(spark: SparkSession, *paths: str) -> DataFrame:
-    return visible_cells(read_cells(spark, *paths))
+    return visible_cells(read_output(spark, *paths))

@@ -22,11 +22,12 @@ def test_dispatch(spark):
             (2, "flatten_json", ["-i", "raw", "-o", "flat", "-c", "data:json"]),
             (3, "count_by_author", ["-t", "raw", "-c", "data:json", "-o", f"{root}/counts"]),
             (4, "flatten_json", ["-i", "raw", "-o", "never", "-c", "data:"]),
+            (5, "flatten_json", ["-i", "absent", "-o", "never", "-c", "data:json"]),
         ],
         "run_id bigint, program string, args array<string>",
     )
     reports = dispatch(spark, runs, table_locator(f"{root}/warehouse"))
-    assert [r["accepted"] for r in reports] == [True, True, True, False]
+    assert [(r["run_id"], r["error"] is None) for r in reports] == [(1, True), (2, True), (3, True), (5, False)]
     assert reports[0]["counters"] == {"lines": 4}
     assert reports[1]["counters"] == {"rows": 3, "cols": 3, "valid": 2, "error": 1}
     flat = visible_cells(read_cells(spark, f"{root}/warehouse/flat")).collect()

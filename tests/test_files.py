@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
 import os
 import tempfile
@@ -52,27 +53,40 @@ def test_file_line_counts_and_quarantine(spark, files):
 
 
 def test_folder_reader(spark):
-    # Hand-made files: BOM, mixed breaks, an invalid byte, gzip, a hidden file.
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Hand-made files: BOM, mixed breaks, an invalid byte, two compressed files, a hidden file, a hidden parent.
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/_stage/in"
     os.makedirs(f"{root}/d")
-    with open(f"{root}/d/a.txt", "wb") as f:
-        f.write(b"\xef\xbb\xbfbom\r\ncr\rlf\n\nbad\xff\nlf\nlast")
-    with open(f"{root}/d/b.gz", "wb") as f:
-        f.write(gzip.compress(b"gz\n"))
-    with open(f"{root}/d/_hidden", "wb") as f:
-        f.write(b"hid\n")
-    lines = file_lines(read_folder(spark, root), root)
-    got = sorted((os.path.basename(r.file_path), r.line_no, r.line, r.valid) for r in lines.collect())
-    assert got == [
-        ("a.txt", 1, "bom", True),
-        ("a.txt", 2, "cr", True),
-        ("a.txt", 3, "lf", True),
-        ("a.txt", 4, "", True),
-        ("a.txt", 5, "bad�", False),
-        ("a.txt", 6, "lf", True),
-        ("a.txt", 7, "last", True),
-        ("b.gz", 1, "gz", True),
-    ]
+    files = {
+        "a.txt": b"\xef\xbb\xbfbom\r\ncr\rlf\n\nbad\xff\nlast",
+        "b.gz": gzip.compress(b"gz\n"),
+        "c.bz2": bz2.compress(b"bz\n"),
+        "_hidden": b"hid\n",
+    }
+    for name, content in files.items():
+        with open(f"{root}/d/{name}", "wb") as f:
+            f.write(content)
+    got = sorted(r.line for r in read_folder(spark, root).collect())
+    assert got == sorted(["bom", "cr", "lf", "", "bad\ufffd", "last", "gz", "bz"])
+
+
+def file_table(spark, *rows):
+    return spark.createDataFrame(list(rows), "file_path string, content binary")
+
+
+def test_hidden_names_count_below_the_root_only(spark):
+    files = file_table(spark, ("file:/x/_stage/in/a", b"one\ntwo"), ("file:///x/_stage/in/.b/c", b"three"))
+    assert [r.line for r in file_lines(files, "/x/_stage/in").orderBy("line_no").collect()] == ["one", "two"]
+
+
+def test_last_line_of_one_byte_0x85(spark):
+    assert file_lines(file_table(spark, ("/x/a", b"one\n\x85")), "/x").count() == 2
+
+
+def test_gzip_members_and_damage(spark):
+    two = gzip.compress(b"a\n") + gzip.compress(b"b\n") + b"trailing"
+    assert sorted(r.line for r in file_lines(file_table(spark, ("/x/a.gz", two)), "/x").collect()) == ["a", "b"]
+    with pytest.raises(Exception, match="ends before its content"):
+        file_lines(file_table(spark, ("/x/a.gz", gzip.compress(b"a" * 999)[:-12])), "/x").collect()
 
 
 def test_replacement_per_maximal_subpart(spark):

@@ -18,7 +18,8 @@ from tests.helpers import rows
 
 
 def _drop(folder: str, name: str, pdf: pd.DataFrame, part: int) -> None:
-    pdf.to_parquet(f"{folder}/{name}-{part:03d}.parquet", index=False)
+    os.makedirs(f"{folder}/{name}.parquet", exist_ok=True)
+    pdf.to_parquet(f"{folder}/{name}.parquet/part-{part:03d}.parquet", index=False)
 
 
 @pytest.fixture(scope="module")
@@ -38,9 +39,9 @@ def test_import_and_count_with_restart(spark, lines_pdf):
     for i, chunk in enumerate(chunks[:2]):
         _drop(inbox, "lines", chunk, i)
     for restart in range(2):
-        stream = jobs.table_stream(spark, inbox, "lines-*.parquet", 1)
+        stream = jobs.table_stream(spark, inbox, "lines")
         jobs.import_lines_stream(stream, raw, counters, f"{out}/ck-import")
-        stream = jobs.table_stream(spark, inbox, "lines-*.parquet", 1)
+        stream = jobs.table_stream(spark, inbox, "lines")
         jobs.count_authors_stream(stream, counts, f"{out}/ck-count")
         if restart == 0:
             for i, chunk in enumerate(chunks[2:], 2):
@@ -65,9 +66,9 @@ def test_writes_streams_with_redelivery(spark, sf):
     jobs.seed_author_state(cell_store(spark, sf), state)
     for i, part in enumerate(parts):
         _drop(inbox, "writes", part, i)
-        stream = jobs.table_stream(spark, inbox, "writes-*.parquet", 1)
+        stream = jobs.table_stream(spark, inbox, "writes")
         jobs.author_deltas_stream(stream, state, deltas, f"{out}/ck-deltas")
-        stream = jobs.table_stream(spark, inbox, "writes-*.parquet", 1)
+        stream = jobs.table_stream(spark, inbox, "writes")
         jobs.upsert_stream(stream, layer, f"{out}/ck-upsert")
     got = {r.author: r["count"] for r in jobs.author_counts(spark, state, deltas).collect()}
     exp = {r.author: r["count"] for r in store.count_by_author_after_writes(spark, sf).collect()}
@@ -85,10 +86,10 @@ def test_folder_stream_imports_each_file_once(spark):
         f.write(b'{"author":"ann"}\n{"author":"bob"}\n')
     with open(f"{inbox}/dt=1/_SUCCESS", "wb") as f:
         f.write(b"hidden\n")
-    jobs.import_files_stream(jobs.folder_stream(spark, inbox, 1), inbox, raw, ck)
+    jobs.import_files_stream(jobs.folder_stream(spark, inbox), inbox, raw, ck)
     with open(f"{inbox}/dt=1/b.jsonl", "wb") as f:
         f.write(b'{"author":"bob"}\r\n{"author":"cy"}')
-    jobs.import_files_stream(jobs.folder_stream(spark, inbox, 1), inbox, raw, ck)
+    jobs.import_files_stream(jobs.folder_stream(spark, inbox), inbox, raw, ck)
     stored = spark.read.parquet(raw)
     assert sorted(r.value for r in visible_cells(stored).collect()) == [
         '{"author":"ann"}',
