@@ -217,7 +217,7 @@ def added_spans(text: str, tokens: Tokens, chance: np.ndarray, least: float) ->
             runs.append([kinds[i], i, i])
     for kind, first, last in runs:
         a, b = tokens.spans[first][0], tokens.spans[last][1]
-        left = text[a:b].lstrip(EDGES)
+        left = text[a:b].lstrip(EDGES if KINDS[kind] != "phone" else EDGES.replace("(", ""))
         a, b = b - len(left), b - len(left) + len(left.rstrip(EDGES))
         if plausible(int(kind), text[a:b]):
             out.append((int(kind), a, b))

@@ -36,7 +36,7 @@ def count_tokens(docs: DataFrame, definition: str, cache: str, limit: int = 1024
     Only one row for each new digest is encoded: the one with the smallest
     doc_id.  It is found from the keys alone, so texts move at most once, and
     copies of one text spread by their ids.  Rows that repeat whole each give
-    a row.  Other columns are ignored.
+    a row, and are encoded each.  Other columns are ignored.
     """
     version = hashlib.sha256(definition.encode()).hexdigest()
     text = F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
