@@ -80,8 +80,11 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     asked, wide = queries.agg(F.count("*"), F.max(F.size("terms"))).first()
     shards, blocks, width = -(-n // SHARD) or 1, -(-asked // QUERIES) or 1, max(width or 1, wide or 1, 1)
     deal = lambda df, parts: df.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part")).agg(F.collect_list(F.struct("id", "terms")).alias("rows"))
-    index = deal(vectors, shards).select(F.col("rows").alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    pairs = index.join(deal(queries, blocks).select(F.col("part").alias("block"), F.col("rows").alias("asked")), "block")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    index = deal(vectors, shards).select("part", every(blocks).alias("block"), F.col("rows").alias("shard"))
+    blocked = deal(queries, blocks).select(every(shards).alias("part"), F.col("part").alias("block"), F.col("rows").alias("asked"))
+    # Each shard meets each block of queries in a group of its own, which tasks share out evenly.
+    pairs = index.withColumn("part", F.col("part").cast("int")).join(blocked.withColumn("block", F.col("block").cast("int")), ["part", "block"])
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
