@@ -60,6 +60,8 @@ def count_tokens(docs: DataFrame, definition: str, cache: str, limit: int = 1024
 
     counted = chosen.select("digest", "text").mapInArrow(count, "digest string, n_tokens long")
     counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
-    return keys.join(read_counts(docs, cache, version), "digest").select(
+    # Both sides are exchanged by a key of their own, so Spark can split the rows of a very common text.
+    counts = read_counts(docs, cache, version).select(F.unhex("digest").alias("key"), "n_tokens")
+    return keys.withColumn("key", F.unhex("digest")).join(counts, "key").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
