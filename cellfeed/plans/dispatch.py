@@ -9,11 +9,12 @@ brought to the driver to launch their jobs one after another.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
 from cellfeed.operators.requests import resolve_requests
 from cellfeed.plans.importing import run_import
@@ -31,34 +32,67 @@ def table_locator(warehouse: str) -> Callable[[str], str]:
     return locate
 
 
-def dispatch(spark: SparkSession, runs: DataFrame, locate: Callable[[str], str]) -> list[dict]:
+@dataclass(frozen=True)
+class Inputs:
+    """Where runs find what they read: lines of a path and cells of a table; None where there is nothing."""
+
+    lines: Callable[[str], DataFrame | None]
+    cells: Callable[[str], DataFrame | None]
+
+
+def stored_inputs(spark: SparkSession, locate: Callable[[str], str]) -> Inputs:
+    """Text folders and cell tables at the places that ``locate`` names; a missing one fails its run."""
+    return Inputs(lambda path: read_folder(spark, locate(path)), lambda name: read_cells(spark, locate(name)))
+
+
+def dispatch(spark: SparkSession, runs: DataFrame, locate: Callable[[str], str],
+             inputs: Inputs | None = None) -> list[dict]:
     """Run every accepted invocation; return one report for each.
 
-    A run that fails is reported with its error and does not stop the others.
+    A report's ``outcome`` is ``done``, ``no_source`` or ``failed``.  A run that
+    fails is reported with its error and does not stop the others.
     """
+    inputs = inputs or stored_inputs(spark, locate)
     reports = []
-    programs = runs.select("run_id", "program")
-    resolved = resolve_requests(runs).join(programs, "run_id")
-    for r in resolved.where("accepted").orderBy("run_id").toLocalIterator():
-        report = {"run_id": r.run_id, "error": None, "counters": None}
+    for r in resolve_requests(runs, keep=("program",)).where("accepted").orderBy("run_id").toLocalIterator():
+        report = {"run_id": r.run_id, "outcome": "done", "error": None, "counters": None}
         try:
-            report["counters"] = _run_one(spark, r, locate)
+            source = (inputs.lines if r.program == "import_lines" else inputs.cells)(r.source)
+            if source is None:
+                report["outcome"] = "no_source"
+            else:
+                report["counters"] = _run_one(source, r, locate)
         except (PySparkException, Py4JJavaError) as failure:
-            report["error"] = str(failure).splitlines()[0]
+            report |= {"outcome": "failed", "error": str(failure).splitlines()[0]}
         reports.append(report)
     return reports
 
 
-def _run_one(spark: SparkSession, r, locate: Callable[[str], str]) -> dict:
-    fam, qual = r.family, r.qualifier
+def _run_one(source: DataFrame, r: Row, locate: Callable[[str], str]) -> dict:
+    column, target = (r.family, r.qualifier), locate(r.target)
     if r.program == "import_lines":
-        return run_import(read_folder(spark, locate(r.source)), locate(r.target), fam, qual)
-    cells = read_cells(spark, locate(r.source))
+        return run_import(source, target, *column)
     if r.program == "flatten_json":
-        target = locate(r.target)
-        return run_flatten(cells, target, f"{target}_rejects", fam, qual).counters
+        return run_flatten(source, target, f"{target}_rejects", *column).counters
     if r.program == "route_json":
-        info = locate(r.target)
-        return run_route(cells, info, locate(r.link_target), f"{info}_rejects", fam, qual).counters
-    output = locate(r.target)
-    return run_count(cells, output, f"{output}_rejects", fam, qual).counters
+        return run_route(source, target, locate(r.link_target), f"{target}_rejects", *column).counters
+    return run_count(source, target, f"{target}_rejects", *column).counters
+
+
+def run_reports(spark: SparkSession, runs: DataFrame, locate: Callable[[str], str],
+                inputs: Inputs | None = None) -> DataFrame:
+    """Run the accepted invocations; one row for each invocation with its outcome and counters.
+
+    Refused invocations have the outcome ``refused`` and touch no table.
+    """
+    counters = ["lines", "rows", "cols", "valid", "error"]
+    reports = [
+        (r["run_id"], r["outcome"], *[(r["counters"] or {}).get(c) for c in counters])
+        for r in dispatch(spark, runs, locate, inputs)
+    ]
+    schema = "run_id bigint, outcome string, " + ", ".join(f"{c} bigint" for c in counters)
+    ran = spark.createDataFrame(reports, schema)
+    refused = resolve_requests(runs).where("not accepted").select(
+        "run_id", F.lit("refused").alias("outcome"), *[F.lit(None).cast("bigint").alias(c) for c in counters]
+    )
+    return ran.unionByName(refused)

@@ -10,6 +10,7 @@ from cellfeed.operators import sketches
 from cellfeed.operators.cells import visible_cells
 from cellfeed.operators.numbering import sort_and_number
 from cellfeed.operators.requests import resolve_requests
+from cellfeed.plans.dispatch import Inputs, run_reports, table_locator
 from cellfeed.plans.records import (
     count_by_field,
     extract_field,
@@ -177,3 +178,27 @@ def approx_top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_job_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submitted invocation checked and resolved to program tables and column."""
     return resolve_requests(table(spark, data_dir, "job_runs"))
+
+
+# The name by which submitted runs call the stored cell table.
+STORE_NAME = "feeds_raw"
+
+
+def run_submitted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every accepted invocation on the feed lines and the cell store; report outcomes and counters.
+
+    The runs write below a fresh folder, so none reads what another wrote.
+    """
+    lines, written = table(spark, data_dir, "feed_lines"), new_folder(spark, "submitted")
+    names = table_locator(written)
+
+    def lines_below(path: str) -> DataFrame | None:
+        folder = path.rstrip("/")
+        found = lines.where((F.col("file_path") == folder) | F.col("file_path").startswith(f"{folder}/"))
+        return None if found.isEmpty() else found
+
+    def cells_of(name: str) -> DataFrame | None:
+        return cell_store(spark, data_dir) if name == STORE_NAME else None
+
+    return run_reports(spark, table(spark, data_dir, "job_runs"), lambda name: names(name.lstrip("/")),
+                       Inputs(lines_below, cells_of))

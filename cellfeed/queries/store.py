@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from cellfeed.operators import cells as cell_ops
 from cellfeed.operators import ranges
+from cellfeed.plans import changes
 from cellfeed.plans.records import count_by_field, judge, scan_records
 from cellfeed.queries.inputs import cell_store, path, table
 from cellfeed.schemas import CELL_SCHEMA
@@ -65,6 +66,19 @@ def count_by_author_after_writes(spark: SparkSession, data_dir: str) -> DataFram
     return count_by_field(judge(scan_records(merged, "data", "json")))
 
 
+def record_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of stored feed records that merging the incoming writes adds, removes or changes."""
+    return changes.field_changes(cell_store(spark, data_dir), table(spark, data_dir, "cell_writes"))
+
+
+def author_count_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records each author loses and gains with every day's writes, read back from the log."""
+    log = new_folder(spark, "author-changes")
+    changes.log_author_changes(cell_store(spark, data_dir), table(spark, data_dir, "cell_writes"), log)
+    logged = spark.read.schema("author string, retracted bigint, added bigint, batch_day date").parquet(log)
+    return logged.select("batch_day", "author", "retracted", "added")
+
+
 def key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct stored row keys per range of every range plan."""
     return ranges.key_range_counts(cell_store(spark, data_dir), table(spark, data_dir, "range_plans"))
