@@ -24,6 +24,28 @@ STRICT_JSON = {
 }
 
 
+# A value whose text the JSON reader may not give in the fewest digits: a long number, or one with a large exponent.
+_LONG_NUMBER = r":[ \t\r\n]*-?[0-9.]+(?:[eE][+-]?[0-9]{2}|(?<=[0-9.]{16}))"
+
+
+def number_text(text: Column) -> Column:
+    """A JSON number's text in the fewest digits that read back as the same double; integers stay as they are.
+
+    The JVM writes some doubles with more digits than they need (``2e23`` as
+    1.9999999999999998E23).  A number beyond the range of doubles is Infinity.
+    """
+    x = text.try_cast("double")
+    rounded = [F.format_string(f"%.{n}e", x) for n in (14, 15, 16)]
+    digits = F.coalesce(*[F.when(r.try_cast("double") == x, r) for r in rounded])
+    exponent = F.regexp_extract(digits, r"e([+-][0-9]+)$", 1).try_cast("int").cast("string")
+    scientific = F.concat(F.regexp_replace(digits, r"(\.[0-9]+?)0*e.*$", "$1"), F.lit("E"), exponent)
+    plain = F.regexp_replace(digits.try_cast("decimal(38,20)").cast("string"), r"(\.[0-9]+?)0*$", "$1")
+    mended = F.coalesce(F.when(text.contains("E"), scientific).otherwise(plain), text)
+    return F.when(text.endswith('Infinity"'), F.regexp_replace(text, '"', "")).when(
+        text.contains(".") & (F.length(text) > 16), mended
+    ).otherwise(text)
+
+
 def _guarded(payload: Column, digest: Column) -> Column:
     return F.concat(F.lit("["), payload, F.lit(',{"":"'), digest, F.lit('"}]'))
 
@@ -61,8 +83,9 @@ def parse_payloads(
             .getField(field)
             .alias("fv")
         )
-    if types:
-        parts.append(top_level_types(p).alias("types"))
+    # Without ``types``, only numbers whose text may need mending make the types worth finding.
+    found = top_level_types(p)
+    parts.append((found if types else F.when(p.rlike(_LONG_NUMBER), found)).alias("types"))
     staged = df.select("*", F.explode(F.array(F.struct(*parts))).alias("_parse"))
 
     arr = F.col("_parse.arr")
@@ -75,16 +98,14 @@ def parse_payloads(
     keys = F.map_keys(obj)
     vals = F.map_values(obj)
     n = F.size(keys)
-    if types:
-        tys = F.col("_parse.types")
-        raw = F.transform(
-            keys,
-            lambda k, i: F.struct(
-                k.alias("key"), F.get(vals, i).alias("value"), F.get(tys, i).alias("type")
-            ),
-        )
-    else:
-        raw = F.transform(keys, lambda k, i: F.struct(k.alias("key"), F.get(vals, i).alias("value")))
+    tys = F.col("_parse.types")
+
+    def entry(k, i):
+        value = F.when(F.get(tys, i) == "number", number_text(F.get(vals, i))).otherwise(F.get(vals, i))
+        kind = [F.get(tys, i).alias("type")] if types else []
+        return F.struct(k.alias("key"), value.alias("value"), *kind)
+
+    raw = F.transform(keys, entry)
     # Keep the last occurrence of each key.
     last = F.filter(raw, lambda e, i: n - F.array_position(F.reverse(keys), e["key"]) == i)
     result = staged.withColumn(out, F.when(ok, last))

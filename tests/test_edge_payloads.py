@@ -82,3 +82,17 @@ def test_parse_once_per_schema(spark):
     df = spark.createDataFrame([("a", "{}")], "row_key string, payload string")
     plan = judge(df).where("count_reason is null")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(") == 2
+
+
+def test_numbers_have_the_fewest_digits(spark):
+    from cellfeed.functions.json import parse_payloads
+    from tests.model import java_double
+
+    numbers = [2e23, 1e23, -2e23, 1.4157956038278909e17, 9007199254740993.0, 0.1 + 0.2, 1 / 3, 2e-3, 1e22, -0.0, 12345678.9]
+    df = spark.createDataFrame([(i, f'{{"n": {n!r}}}') for i, n in enumerate(numbers)], "i int, payload string")
+    got = {r.i: r.entries[0].value for r in parse_payloads(df).collect()}
+    assert got == {i: java_double(n) for i, n in enumerate(numbers)}
+    # Beyond the range of doubles, and strings that only look like such numbers.
+    odd = spark.createDataFrame([('{"a":-1e400,"b":"1.9999999999999998E23","c":"\\"Infinity\\"","d":1e23}',)], "payload string")
+    values = [e.value for e in parse_payloads(odd).first().entries]
+    assert values == ["-Infinity", "1.9999999999999998E23", '"Infinity"', "1.0E23"]
