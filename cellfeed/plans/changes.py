@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F, types as T
 
 from cellfeed.functions.json import parse_payloads
 from cellfeed.operators.cells import visible_cells
-from cellfeed.plans.records import flatten_cells, judge, scan_records
+from cellfeed.plans.records import counted_field, flatten_cells, judge, scan_records
 
 
 def _column(cells: DataFrame, family: str, qualifier: str) -> DataFrame:
@@ -92,9 +92,7 @@ def author_changes(store: DataFrame, writes: DataFrame, family: str = "data", qu
     # Only payloads that win on their day are parsed.
     winners = best.withColumn("before", before).where(F.col("before").isNull() | (F.col("cell") > F.col("before")))
     records = winners.select("row_key", "batch_day", F.col("cell.value").alias("payload"))
-    judged = judge(records)
-    author = F.when(F.col("count_reason").isNull(), F.get(F.filter("entries", lambda e: e["key"] == "author"), 0)["value"])
-    authors = judged.select("row_key", "batch_day", author.alias("author"))
+    authors = judge(records).select("row_key", "batch_day", counted_field().alias("author"))
     moves = authors.withColumn("old", F.lag("author").over(in_order)).where(
         F.col("batch_day").isNotNull() & ~F.col("author").eqNullSafe(F.col("old"))
     )

@@ -11,9 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
-from cellfeed.functions.json import parse_payloads
+from cellfeed.functions.json import entry_value, parse_payloads
 from cellfeed.functions.keys import escape_bytes
 from cellfeed.operators.cells import scan_column
 from cellfeed.operators.numbering import sort_and_number
@@ -87,10 +87,14 @@ def route_link(classified: DataFrame, family: str = "data", link: str = "link",
 
 # ---------------------------------------------------------------- count
 
+def counted_field(field: str = "author") -> Column:
+    """The string value of ``field`` of a judged record; null for records that the count refuses."""
+    return F.when(F.col("count_reason").isNull(), entry_value("entries", field))
+
+
 def extract_field(classified: DataFrame, field: str = "author") -> DataFrame:
     """row_key and the string value of ``field`` for every record the count accepts."""
-    value = F.get(F.filter("entries", lambda e: e["key"] == F.lit(field)), 0)["value"]
-    return classified.where(F.col("count_reason").isNull()).select("row_key", value.alias(field))
+    return classified.where(F.col("count_reason").isNull()).select("row_key", counted_field(field).alias(field))
 
 
 def count_by_field(classified: DataFrame, field: str = "author") -> DataFrame:

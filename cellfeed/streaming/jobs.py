@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cellfeed.functions.keys import content_key
 from cellfeed.operators.cells import newest, visible_cells
 from cellfeed.plans.importing import import_lines
-from cellfeed.plans.records import extract_field, flatten_cells, judge, route_info, route_link
+from cellfeed.plans.records import counted_field, extract_field, flatten_cells, judge, route_info, route_link
 from cellfeed.operators.records import rejects
 from cellfeed.sources.files import file_lines
 from cellfeed.sources.tables import append_cells, read_output
@@ -177,6 +177,12 @@ def route_writes_stream(writes: DataFrame, info: str, link: str, reject_table: s
 BASE_BATCH = -1
 
 
+def _with_author(rows: DataFrame) -> DataFrame:
+    """row_key, version, value and the author that the record counts for (null when not counted)."""
+    judged = judge(rows.withColumnRenamed("value", "payload"))
+    return judged.select("row_key", "version", F.col("payload").alias("value"), counted_field().alias("author"))
+
+
 def seed_author_state(store: DataFrame, state: str, family: str = "data", qualifier: str = "json") -> None:
     """Record every stored row's winning payload and its author (null when not counted)."""
     scanned = newest(
@@ -185,11 +191,7 @@ def seed_author_state(store: DataFrame, state: str, family: str = "data", qualif
         ),
         ["row_key"],
     )
-    judged = judge(scanned.withColumnRenamed("value", "payload"))
-    rows = judged.join(extract_field(judged), "row_key", "left").select(
-        "row_key", "version", F.col("payload").alias("value"), "author"
-    )
-    _write_batch_part(rows, state, BASE_BATCH)
+    _write_batch_part(_with_author(scanned), state, BASE_BATCH)
 
 
 def author_deltas_stream(writes: DataFrame, state: str, deltas: str, checkpoint: str,
@@ -212,11 +214,7 @@ def author_deltas_stream(writes: DataFrame, state: str, deltas: str, checkpoint:
             current = touched.groupBy("row_key").agg(
                 F.max(F.struct("version", "value", "author")).alias("cur")
             )
-            judged = judge(incoming.withColumnRenamed("value", "payload"))
-            new = judged.join(extract_field(judged), "row_key", "left").select(
-                "row_key", "version", F.col("payload").alias("value"), "author"
-            )
-            joined = new.join(current, "row_key", "left")
+            joined = _with_author(incoming).join(current, "row_key", "left")
             wins = F.col("cur").isNull() | (
                 F.struct("version", "value") > F.struct(F.col("cur.version"), F.col("cur.value"))
             )
