@@ -70,11 +70,12 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     Both frames have id and terms (array of long).  Rows with a query's own id
     are no candidates for it.  Rows with null id or terms, or with a null
-    component, take no part; a missing component is 0.  Scores must fit a long.
+    component, take no part; a missing component is 0.  Rows that repeat count
+    once.  Scores must fit a long.
     """
     clean = lambda df: df.select(F.col("id").cast("long").alias("id"), F.col("terms").cast("array<long>").alias("terms")).where(
         "id is not null and terms is not null and not exists(terms, x -> x is null)"
-    )
+    ).distinct()
     vectors, queries = clean(vectors), clean(queries)
     n, width = vectors.agg(F.count("*"), F.max(F.size("terms"))).first()
     asked, wide = queries.agg(F.count("*"), F.max(F.size("terms"))).first()

@@ -14,7 +14,7 @@ def test_search_equals_all_scores(spark, monkeypatch, large):
     monkeypatch.setattr(maxscore, "QUERIES", 8)
     pick = np.random.default_rng(large)
     data = {k: pick.integers(-large, large, 12 if k % 9 else 7).tolist() for k in range(700)}
-    vectors = spark.createDataFrame([*data.items(), (None, [1]), (900, None), (901, [None, 1])], "id long, terms array<long>")
+    vectors = spark.createDataFrame([*data.items(), *list(data.items())[:60], (None, [1]), (900, None), (901, [None, 1])], "id long, terms array<long>")
     found = maxscore.search(vectors, vectors.where("id % 50 = 0"), k=5).collect()
     expected = []
     for q in range(0, 700, 50):
