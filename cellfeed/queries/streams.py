@@ -31,9 +31,9 @@ def stream_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_count_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts, ck = new_folder(spark, "author-counts"), new_folder(spark, "stream")
-    jobs.count_authors_stream(jobs.table_stream(spark, data_dir, "feed_lines"), counts, ck)
-    return jobs.latest_counts(spark, counts)
+    seen, counts, ck = (new_folder(spark, n) for n in ("seen-lines", "author-counts", "stream"))
+    jobs.count_authors_stream(jobs.table_stream(spark, data_dir, "feed_lines"), seen, counts, ck)
+    return jobs.streamed_counts(spark, counts)
 
 
 def stream_upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:

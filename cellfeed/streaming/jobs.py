@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cellfeed.functions.keys import content_key
 from cellfeed.operators.cells import newest, visible_cells
 from cellfeed.plans.importing import import_lines
-from cellfeed.plans.records import counted_field, extract_field, flatten_cells, judge, route_info, route_link
+from cellfeed.plans.records import counted_field, flatten_cells, judge, route_info, route_link
 from cellfeed.operators.records import rejects
 from cellfeed.sources.files import file_lines
 from cellfeed.sources.tables import append_cells, read_output
@@ -35,9 +35,9 @@ def folder_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-          once: bool = True, mode: str = "append") -> StreamingQuery:
+          once: bool = True) -> StreamingQuery:
     """Run ``handler`` on every micro-batch; with ``once`` process what is there and stop."""
-    writer = stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
     query = writer.start()
     if once:
@@ -86,22 +86,34 @@ def import_files_stream(files: DataFrame, root: str, table: str, checkpoint: str
 
 # ---------------------------------------------------------------- counts of distinct lines
 
-def count_authors_stream(lines: DataFrame, counts: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Keep per-author counts of distinct lines; seen line keys live in the streaming state."""
-    keyed = lines.select(content_key("line").alias("row_key"), F.col("line").alias("payload"))
-    distinct = keyed.dropDuplicates(["row_key"])
-    per_author = extract_field(judge(distinct)).groupBy("author").agg(F.count("*").alias("count"))
+def count_authors_stream(lines: DataFrame, seen: str, counts: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Keep per-author counts of distinct lines.
+
+    The copies of a line are combined within each task of a batch, so a very
+    common line costs one row per task.  Lines that an earlier batch stored in
+    ``seen`` (keys and authors) are left out; the others are stored there and
+    added to ``counts``.  What was seen lies on disk, not in executor memory.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_part(batch, counts, batch_id)
+        spark = batch.sparkSession
+        keyed = batch.select(content_key("line").alias("row_key"), F.col("line").alias("payload")).dropDuplicates(["row_key"])
+        stored = "row_key string, author string, batch_id long"
+        if path_exists(spark, seen):
+            earlier = spark.read.schema(stored).parquet(seen).where(F.col("batch_id") < batch_id)
+            keyed = keyed.join(earlier.select("row_key"), "row_key", "left_anti")
+        _write_batch_part(judge(keyed).select("row_key", counted_field().alias("author")), seen, batch_id)
+        added = spark.read.schema(stored).parquet(seen).where((F.col("batch_id") == batch_id) & F.col("author").isNotNull())
+        _write_batch_part(added.groupBy("author").agg(F.count("*").alias("count")), counts, batch_id)
 
-    return start(per_author, handle, checkpoint, once, mode="update")
+    return start(lines, handle, checkpoint, once)
 
 
-def latest_counts(spark: SparkSession, counts: str) -> DataFrame:
-    """author, count: the newest emitted count of every author."""
-    df = spark.read.parquet(counts)
-    return df.groupBy("author").agg(F.max_by("count", "batch_id").alias("count"))
+def streamed_counts(spark: SparkSession, counts: str) -> DataFrame:
+    """author, count: what all batches added."""
+    if not path_exists(spark, counts):
+        return spark.createDataFrame([], "author string, count long")
+    return spark.read.schema("author string, count long").parquet(counts).groupBy("author").agg(F.sum("count").alias("count"))
 
 
 # ---------------------------------------------------------------- writes

@@ -42,7 +42,7 @@ def test_import_and_count_with_restart(spark, lines_pdf):
         stream = jobs.table_stream(spark, inbox, "lines")
         jobs.import_lines_stream(stream, raw, counters, f"{out}/ck-import")
         stream = jobs.table_stream(spark, inbox, "lines")
-        jobs.count_authors_stream(stream, counts, f"{out}/ck-count")
+        jobs.count_authors_stream(stream, f"{out}/seen", counts, f"{out}/ck-count")
         if restart == 0:
             for i, chunk in enumerate(chunks[2:], 2):
                 _drop(inbox, "lines", chunk, i)
@@ -53,7 +53,7 @@ def test_import_and_count_with_restart(spark, lines_pdf):
     assert rows(got) == rows(expected)
     total = spark.read.parquet(counters).agg({"lines": "sum"}).first()[0]
     assert total == len(lines_pdf) + 50
-    streamed = {r.author: r["count"] for r in jobs.latest_counts(spark, counts).collect()}
+    streamed = {r.author: r["count"] for r in jobs.streamed_counts(spark, counts).collect()}
     batch = {r.author: r["count"] for r in ingest._count_authors(spark.createDataFrame(lines_pdf)).collect()}
     assert streamed == batch
 
