@@ -26,9 +26,9 @@ REASONS = {
 
 
 def parse_records(
-    scanned: DataFrame, value: str = "value", field: str = "author", types: bool = False
+    scanned: DataFrame, value: str = "value", field: str | None = "author", types: bool = False
 ) -> DataFrame:
-    """row_key, payload, entries (null for non-objects) and ``{field}_is_string``."""
+    """row_key, payload, entries (null for non-objects) and, with a field, ``{field}_is_string``."""
     df = scanned.withColumnRenamed(value, "payload") if value != "payload" else scanned
     return parse_payloads(df, "payload", "entries", field=field, types=types)
 
@@ -61,14 +61,13 @@ def count_reason(entries: Column, is_string: Column, field: str = "author") -> C
     )
 
 
-def classify(parsed: DataFrame, field: str = "author", link: str = "link") -> DataFrame:
-    """Add flatten_reason, route_reason and count_reason (null when accepted)."""
+def classify(parsed: DataFrame, field: str | None = "author", link: str = "link") -> DataFrame:
+    """Add flatten_reason, route_reason and, with a field, count_reason (null when accepted)."""
     e = F.col("entries")
-    return (
-        parsed.withColumn("flatten_reason", flatten_reason(e))
-        .withColumn("route_reason", route_reason(e, link))
-        .withColumn("count_reason", count_reason(e, F.col(f"{field}_is_string"), field))
-    )
+    reasons = {"flatten_reason": flatten_reason(e), "route_reason": route_reason(e, link)}
+    if field is not None:
+        reasons["count_reason"] = count_reason(e, F.col(f"{field}_is_string"), field)
+    return parsed.withColumns(reasons)
 
 
 def fields_map(parsed: DataFrame) -> DataFrame:

@@ -123,7 +123,7 @@ def purge_stale_cells(store: DataFrame, flattened: DataFrame, out: str, family:
     table and the removed cells.  A location without cells does not exist.
     """
     keys = ["row_key", "family", "qualifier"]
-    current = flatten_cells(judge(scan_records(store, family, qualifier)), family)
+    current = flatten_cells(judge(scan_records(store, family, qualifier), field=None), family)
     marks = current.select(*keys, F.lit(False).alias("found"))
     parted = visible_cells(flattened).join(marks, keys, "left").withColumn("stale", F.coalesce("found", F.lit(True)))
     parted.drop("found").write.mode("errorifexists").partitionBy("stale").parquet(out)

@@ -36,7 +36,7 @@ def scan_records(cells: DataFrame, family: str = "data", qualifier: str = "json"
 
 
 def legacy_payloads(scanned: DataFrame) -> DataFrame:
-    """Payloads rewritten as the old jobs parsed them: bytes escaped, backslashes literal.
+    """Payloads in their escaped form: every unprintable byte spelled out, backslashes literal.
 
     Each byte outside printable ASCII, and each backslash, becomes ``\\xHH``;
     doubling the backslashes makes the parser read them as plain characters.
@@ -45,8 +45,12 @@ def legacy_payloads(scanned: DataFrame) -> DataFrame:
     return scanned.select("row_key", "payload", escaped.alias("parse_text"))
 
 
-def judge(scanned: DataFrame, field: str = "author", link: str = "link", legacy: bool = False) -> DataFrame:
-    """Parsed and classified records: row_key, payload, entries and each job's reason."""
+def judge(scanned: DataFrame, field: str | None = "author", link: str = "link", legacy: bool = False) -> DataFrame:
+    """Parsed and classified records: row_key, payload, entries and each job's reason.
+
+    Telling a string from other values of ``field`` takes a parse of its own;
+    flatten and route pass None and do without it.
+    """
     if legacy:
         # The stored payload stays for reject reports; the rewritten text is parsed.
         parsed = parse_payloads(legacy_payloads(scanned), "parse_text", "entries", field=field)
@@ -130,7 +134,7 @@ def _counters(classified: DataFrame, reason: str) -> dict:
 def run_flatten(cells: DataFrame, target: str, reject_table: str, family: str = "data",
                 qualifier: str = "json", version: int | None = None) -> JobResult:
     """Flatten the column into ``target`` (keyed upsert) and write the rejects."""
-    classified = judge(scan_records(cells, family, qualifier)).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = judge(scan_records(cells, family, qualifier), field=None).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         append_cells(flatten_cells(classified, family), target, version)
         rejects(classified, "flatten_reason").write.mode("append").parquet(reject_table)
@@ -144,7 +148,7 @@ def run_route(cells: DataFrame, info_table: str, link_table: str, reject_table:
               family: str = "data", qualifier: str = "json", link: str = "link",
               version: int | None = None) -> JobResult:
     """Route the column: one scan feeds the info table, then the link table, then rejects."""
-    classified = judge(scan_records(cells, family, qualifier), link=link).persist(
+    classified = judge(scan_records(cells, family, qualifier), field=None, link=link).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:

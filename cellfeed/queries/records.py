@@ -132,12 +132,12 @@ def escape_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_flatten_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flattened cells as the old job produced them, payload bytes escaped before parsing."""
+    """Flattened cells for readers of the escaped form: payload bytes are escaped before parsing."""
     return flatten_cells(judged(spark, data_dir, legacy=True))
 
 
 def legacy_count_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Author counts as the old job printed them, payload bytes escaped before parsing."""
+    """Author counts for readers of the escaped form: payload bytes are escaped before parsing."""
     return count_by_field(judged(spark, data_dir, legacy=True))
 
 

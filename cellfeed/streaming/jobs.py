@@ -158,7 +158,7 @@ def flatten_writes_stream(writes: DataFrame, table: str, reject_table: str, chec
     """Flatten each accepted data:json write into cells at the write's version."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = judge(_json_writes(batch, family, qualifier)).persist(StorageLevel.MEMORY_AND_DISK)
+        judged = judge(_json_writes(batch, family, qualifier), field=None).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             append_cells(_settled(flatten_cells(judged, family, carry=("version", "tie"))), table)
             _write_batch_part(rejects(judged, "flatten_reason", _ids(judged)), reject_table, batch_id)
@@ -173,7 +173,7 @@ def route_writes_stream(writes: DataFrame, info: str, link: str, reject_table: s
     """Route each data:json write: info cells, then the link cell, at the write's version."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = judge(_json_writes(batch, family, qualifier)).persist(StorageLevel.MEMORY_AND_DISK)
+        judged = judge(_json_writes(batch, family, qualifier), field=None).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             append_cells(_settled(route_info(judged, family, carry=("version", "tie"))), info)
             append_cells(_settled(route_link(judged, family, carry=("version", "tie"))), link)
