@@ -43,5 +43,29 @@ def test_replies_are_ordered_without_quotations(spark):
     assert rest == {0: rows[0][3], 2: rows[2][3], 4: "Hello"}
 
 
+def test_parts_of_messages_are_linked(spark):
+    # A made-up conversation.
+    rows = [
+        (0, "Yes."),
+        (1, "Wash the rice.\nAdd water.\nBoil it.\nLet it rest."),
+        (2, "Yes.\n\nUse a heavy pot\nwith a lid.\n\nStir once."),
+        (3, "> Add water.\n> Boil it.\nHow long?"),
+        (4, "> Yes.\n>\n> Use a heavy pot\n> with a lid.\n>\n> Stir once.\nWhich pot?"),
+        (5, "> add water. Boil\n> it. Let it\n> rest.\nDone."),
+        (6, "> Use a heavy pot\n> with a lid.\n>\n> Never written\nMine has none."),
+        (7, "> Boil it.\n> Which pot?\nBoth."),
+    ]
+    messages = spark.createDataFrame([(9, k, "user", t) for k, t in rows], "conv_id long, turn long, role string, text string")
+    found = {r.turn: (r.reply_to, r.n_quoted) for r in quotes.reply_order(messages).collect()}
+    assert found == {0: (None, 0), 1: (None, 0), 2: (None, 0), 3: (1, 1), 4: (2, 1), 5: (1, 1), 6: (2, 1), 7: (4, 2)}
+
+
+def test_runs_of_lines():
+    text = "a b\n\nc\n d  E\nf"
+    every = {quotes.digest(w) for w in ("a b", "c", "d e", "f", "a b c", "c d e", "d e f", "a b c d e", "c d e f", "a b c d e f")}
+    assert quotes.runs(text, set(range(100))) == every
+    assert quotes.runs(text, {5}) == {quotes.digest(w) for w in ("a b c", "c d e", "d e f")}
+
+
 def test_passages_by_level():
     assert quotes.passages("> a\n> > b\n> > c\n>\n> d\nown") == ("own", [(1, "a"), (2, "b\nc"), (1, "d")])
