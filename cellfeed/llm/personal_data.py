@@ -2,8 +2,8 @@
 
 Patterns find e-mail addresses, IPv4 addresses, card and phone numbers.  The
 field looks at every token that holds a digit or an @.  Neighbouring tokens
-share potentials, and so do distant ones with the same digits or the same
-spelling; loopy message passing then settles one kind for all mentions of a
+share potentials, and so do distant ones with the same last digits or the same
+spelling, each through one mention of the thing; loopy message passing then settles one kind for all mentions of a
 thing in a document.  What the patterns found is given, so a number written in
 full once also marks its shorter or oddly spelled repeats.
 """
@@ -26,6 +26,8 @@ OTHER = len(KINDS)
 # Training data: documents with the smallest hashes of their ids, and tokens of each.
 MAX_DOCUMENTS = 4_000
 MAX_TOKENS = 200
+# Last digits that tell numbers apart: a phone number without its country and area codes.
+TAIL = 7
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -101,24 +103,45 @@ class Tokens:
     skips: np.ndarray  # (edges, 3): two mentions of one thing and 2
 
 
+def repeats(text: str, spans: list[tuple[int, int]], kinds: np.ndarray) -> list[tuple[int, int, int]]:
+    """Links from one mention of each thing, if possible one that a pattern found, to all others.
+
+    Mentions have the same spelling, the same digits or, from TAIL digits on,
+    the same last ones, also when the number is spread over neighbouring tokens.
+    """
+    digits, mentions = [NO_DIGIT.sub("", text[a:b]) for a, b in spans], {}
+    for i, (a, b) in enumerate(spans):
+        first, number = i, digits[i]
+        while len(number) < TAIL and first and digits[first] and digits[first - 1] and spans[first][0] - spans[first - 1][1] == 1:
+            first -= 1
+            number = digits[first] + number
+        if len(number) >= TAIL:
+            mentions.setdefault((number[-TAIL:],), []).append(range(first, i + 1))
+        if len(digits[i]) < TAIL:
+            key = digits[i] if len(digits[i]) > 3 else text[a:b].strip(EDGES).lower()
+            mentions.setdefault(key, []).append((i,))
+    links = set()
+    for found in mentions.values():
+        if len(found) > 1:
+            every = sorted({i for mention in found for i in mention})
+            hub = next((i for i in every if kinds[i] < OTHER), every[0])
+            links.update((min(hub, i), max(hub, i), 2) for i in every if i != hub)
+    return sorted(links)
+
+
 def read_tokens(text: str, base: list[Span]) -> Tokens:
     spans = [(m.start(), m.end()) for m in TOKEN.finditer(text)]
-    features, skips, last = np.zeros((len(spans), N_FEATURES), np.float32), [], {}
+    features = np.zeros((len(spans), N_FEATURES), np.float32)
     kinds, by_start, k = np.full(len(spans), OTHER), sorted(base, key=lambda s: s[1:]), 0
     for i, (a, b) in enumerate(spans):
-        digits = NO_DIGIT.sub("", text[a:b])
-        features[i, look(text[a:b], digits)] = 1
-        key = digits if len(digits) > 3 else text[a:b].strip(EDGES).lower()
-        if key in last:
-            skips.append((last[key], i, 2))
-        last[key] = i
+        features[i, look(text[a:b], NO_DIGIT.sub("", text[a:b]))] = 1
         while k < len(by_start) and by_start[k][2] <= a:
             k += 1
         if k < len(by_start) and by_start[k][1] < b:
             kinds[i] = by_start[k][0]
     chain = [(i, i + 1, int(b[0] - a[1] > 1)) for i, (a, b) in enumerate(zip(spans, spans[1:]))]
     edges = lambda x: np.array(x, np.int64).reshape(-1, 3)
-    return Tokens(spans, features, kinds, edges(chain), edges(skips))
+    return Tokens(spans, features, kinds, edges(chain), edges(repeats(text, spans, kinds)))
 
 
 @dataclass
@@ -181,7 +204,7 @@ class SkipChainField:
         features, kinds, edges = joined(tokens)
         unary = features @ self.emit
         given = kinds < OTHER
-        unary[given] = -30
+        unary[given] = -np.inf
         unary[given, kinds[given]] = 0
         one, _ = self.beliefs(unary, edges)
         yield from np.split(one, np.cumsum([len(t.spans) for t in tokens])[:-1])
