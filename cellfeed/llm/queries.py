@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cellfeed.llm import id_planes, language, maxscore, mixing, personal_data, quality, simhash, token_counts, unigram
+from cellfeed.llm import common_lines, id_planes, language, maxscore, mixing, periodic_runs, personal_data, quality, simhash, token_counts, unigram
 from cellfeed.llm.tokenizing import read_definition
 from cellfeed.workspace import new_folder
 
@@ -80,3 +80,26 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
     mixed = mixing.mix_sources(docs, mixing.Target(repeats=1.25))
     return mixed.select("doc_id", "source", mixing.words().alias("n_words"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of each document's words: their number, the one with the most periods, and digests.
+
+    The digests are those of all runs, and of the text with one period of each.
+    """
+    found = periodic_runs.periodic_runs(docs)
+    # Runs are in order, so the first of several with equally many periods stays.
+    more = lambda a, b: F.when(b["length"] * a["period"] > a["length"] * b["period"], b).otherwise(a)
+    best = F.reduce("runs", F.get("runs", F.lit(0)), more)
+    listed = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, how many of them ten or more documents share, and a digest of the others."""
+    kept = common_lines.without_shared_lines(table(spark, data_dir, "documents"), min_documents=10)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
