@@ -5,10 +5,16 @@ JSON white space around it.  Spark's JSON reader accepts trailing text, so the
 payload is parsed inside an array that ends with an object holding the
 payload's own MD5; the parse is accepted only when exactly that ending comes
 back.  A payload cannot contain its own digest, so it cannot forge the ending.
+
+The reader also refuses long keys and deep nesting, and turns nested numbers
+beyond the range of doubles into strings.  Such payloads, which are rare, are
+cut into tokens and checked by :func:`cut_object` instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 # Reader options that turn off every leniency of the JSON reader.
@@ -21,6 +27,7 @@ STRICT_JSON = {
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
     "maxNumLen": "2147483647",
+    "maxStringLen": "2147483647",
 }
 
 
@@ -50,6 +57,101 @@ def _guarded(payload: Column, digest: Column) -> Column:
     return F.concat(F.lit("["), payload, F.lit(',{"":"'), digest, F.lit('"}]'))
 
 
+# What the JSON reader takes at most: characters of a key, and levels of nesting, less those that the guard adds.
+_KEY_LIMIT, _NESTING_LIMIT = 50_000, 990
+
+# One JSON token; a character that starts none is a token of its own.
+_TOKEN = (
+    r'"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+    r"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null|[^ \t\r\n]"
+)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value found once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _next_token(acc: Column, token: Column) -> Column:
+    """Check one more token of a payload, and note its number if it is a top-level key.
+
+    ``open`` holds the brackets around the token, and ``want`` what may come
+    next: a [v]alue, an array's first value or its [e]nd, an object's first
+    [k]ey or its end, the [n]ext key after a comma, a [c]olon, a [s]eparator
+    or an end, or nothing when [d]one.  A token that does not fit makes it [x].
+    """
+    opened, want = acc["open"], acc["want"]
+    inside = F.right(opened, F.lit(1))
+    string = token.startswith('"') & (token != '"')
+    scalar = string | token.isin("true", "false", "null") | token.rlike("^-?[0-9]")
+    key, value = string & want.isin("k", "n"), want.isin("v", "e")
+    begins = value & token.isin("{", "[")
+    ends = ((token == "}") & (inside == "{") & want.isin("k", "s")) | ((token == "]") & (inside == "[") & want.isin("e", "s"))
+    return F.struct(
+        (acc["at"] + 1).alias("at"),
+        F.when(begins, F.concat(opened, token)).when(ends, F.left(opened, F.length(opened) - 1)).otherwise(opened).alias("open"),
+        F.when(key, "c")
+        .when(value & scalar, "s")
+        .when(begins, F.when(token == "{", "k").otherwise("e"))
+        .when((token == ":") & (want == "c"), "v")
+        .when((token == ",") & (want == "s"), F.when(inside == "{", "n").otherwise("v"))
+        .when(ends, F.when(F.length(opened) == 1, "d").otherwise("s"))
+        .otherwise("x")
+        .alias("want"),
+        F.when(key & (opened == "{"), F.array_append(acc["keys"], acc["at"])).otherwise(acc["keys"]).alias("keys"),
+    )
+
+
+def cut_object(payload: Column) -> Column:
+    """``array<struct<key, value, type>>`` of a payload's top-level entries, or null if it is not one JSON object.
+
+    For keys of any length and any depth of nesting.  Arrays and objects keep
+    the text of their tokens, without white space; the JSON reader renders
+    all other values.
+    """
+    first_token = F.struct(
+        F.lit(1).alias("at"), F.lit("").alias("open"), F.lit("v").alias("want"), F.array().cast("array<int>").alias("keys")
+    )
+
+    def nested(value: Column) -> Column:
+        return F.get(value, 0).isin("{", "[")
+
+    def entries(tokens: Column, keys: Column) -> Column:
+        # A value lies between its key's colon and the comma before the next key, or the last bracket.
+        stops = F.slice(F.concat(F.slice(keys, 2, F.size(keys)), F.array(F.size(tokens) + 1)), 1, F.size(keys))
+        values = F.zip_with(keys, stops, lambda key, stop: F.slice(tokens, key + 2, stop - key - 3))
+        # All keys and plain values are read as one array of strings, where no length is refused.
+        plain = lambda key, v: F.concat_ws(",", F.get(tokens, key - 1), F.when(nested(v), "null").otherwise(F.get(v, 0)))
+        texts = lambda vs: F.from_json(
+            F.concat(F.lit("["), F.array_join(F.zip_with(keys, vs, plain), ","), F.lit("]")), "array<string>", STRICT_JSON
+        )
+        return _let(values, lambda vs: _let(texts(vs), lambda read: F.transform(vs, lambda v, i: entry(v, F.get(read, 2 * i), F.get(read, 2 * i + 1)))))
+
+    def entry(value: Column, key: Column, text: Column) -> Column:
+        first = F.get(value, 0)
+        kind = (
+            F.when(first == "{", "object")
+            .when(first == "[", "array")
+            .when(first.startswith('"'), "string")
+            .when(first == "null", "null")
+            .when(first.isin("true", "false"), "boolean")
+            .otherwise("number")
+        )
+        shown = F.when(nested(value), F.array_join(value, "")).when(kind == "number", number_text(text)).otherwise(text)
+        return F.struct(key.alias("key"), shown.alias("value"), kind.alias("type"))
+
+    def cut(tokens: Column) -> Column:
+        whole = lambda end: F.when((F.get(tokens, 0) == "{") & (end["want"] == "d"), entries(tokens, end["keys"]))
+        return _let(F.aggregate(tokens, first_token, _next_token), whole)
+
+    return _let(F.regexp_extract_all(payload, F.lit(_TOKEN), 0), cut)
+
+
+def _refused_for_size(payload: Column) -> Column:
+    brackets = F.length(payload) - F.length(F.translate(payload, "[{", ""))
+    return (F.length(payload) > _KEY_LIMIT) | (brackets > _NESTING_LIMIT)
+
+
 def parse_payloads(
     df: DataFrame,
     payload: str = "payload",
@@ -86,36 +188,50 @@ def parse_payloads(
     # Without ``types``, only numbers whose text may need mending make the types worth finding.
     found = top_level_types(p)
     parts.append((found if types else F.when(p.rlike(_LONG_NUMBER), found)).alias("types"))
-    staged = df.select("*", F.explode(F.array(F.struct(*parts))).alias("_parse"))
-
-    arr = F.col("_parse.arr")
-    obj = F.get(arr, 0)
-    ok = (
-        F.coalesce(F.size(arr) == 2, F.lit(False))
-        & F.coalesce(F.try_element_at(F.get(arr, 1), F.lit("")) == F.col("_parse.digest"), F.lit(False))
-        & obj.isNotNull()
-    )
-    keys = F.map_keys(obj)
-    vals = F.map_values(obj)
-    n = F.size(keys)
-    tys = F.col("_parse.types")
-
-    def entry(k, i):
-        value = F.when(F.get(tys, i) == "number", number_text(F.get(vals, i))).otherwise(F.get(vals, i))
-        kind = [F.get(tys, i).alias("type")] if types else []
-        return F.struct(k.alias("key"), value.alias("value"), *kind)
-
-    raw = F.transform(keys, entry)
-    # Keep the last occurrence of each key.
-    last = F.filter(raw, lambda e, i: n - F.array_position(F.reverse(keys), e["key"]) == i)
-    result = staged.withColumn(out, F.when(ok, last))
-    if field is not None:
-        fv = F.col("_parse.fv")
-        result = result.withColumn(
-            f"{field}_is_string",
-            F.coalesce(fv.isNotNull() & (F.schema_of_variant(fv) == "STRING"), F.lit(False)),
+
+    def read(parse: Column) -> Column:
+        """The entries as the JSON reader gives them, or null."""
+        arr = parse["arr"]
+        ok = (
+            F.coalesce(F.size(arr) == 2, F.lit(False))
+            & F.coalesce(F.try_element_at(F.get(arr, 1), F.lit("")) == parse["digest"], F.lit(False))
+            & F.get(arr, 0).isNotNull()
         )
-    return result.drop("_parse")
+
+        def entry(e: Column, i: Column) -> Column:
+            kind = F.get(parse["types"], i)
+            value = F.when(kind == "number", number_text(e["value"])).otherwise(e["value"])
+            return F.struct(e["key"].alias("key"), value.alias("value"), kind.alias("type"))
+
+        return F.when(ok, F.transform(F.map_entries(F.get(arr, 0)), entry))
+
+    def result(parse: Column, entries: Column) -> Column:
+        # A nested number beyond the range of doubles came back as a string.
+        beyond = F.exists(entries, lambda e: e["value"].rlike(r'^[\[{].*"-?Infinity"'))
+        cut = F.when(F.when(entries.isNull(), _refused_for_size(p)).otherwise(beyond), cut_object(p))
+        return _let(cut, lambda c: chosen(parse, F.coalesce(c, entries), c.isNotNull()))
+
+    def chosen(parse: Column, entries: Column, was_cut: Column) -> Column:
+        keys, n = F.transform(entries, lambda e: e["key"]), F.size(entries)
+        # Keep the last occurrence of each key.
+        last = _let(F.reverse(keys), lambda back: F.filter(entries, lambda e, i: n - F.array_position(back, e["key"]) == i))
+        columns = [last.alias("entries")]
+        if field is not None:
+            string = F.coalesce(parse["fv"].isNotNull() & (F.schema_of_variant(parse["fv"]) == "STRING"), F.lit(False))
+            held = F.exists(last, lambda e: (e["key"] == field) & (e["type"] == "string"))
+            columns.append(F.when(was_cut, held).otherwise(string).alias("is_string"))
+        return F.struct(*columns)
+
+    parsed = F.transform(F.array(F.struct(*parts)), lambda parse: _let(read(parse), lambda entries: result(parse, entries)))
+    # The outer form keeps the optimizer from repeating the parse in a filter for empty arrays, which do not occur.
+    staged = df.select("*", F.explode_outer(parsed).alias("_parse"))
+    entries = F.col("_parse.entries")
+    if not types:
+        entries = F.transform(entries, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
+    staged = staged.withColumn(out, entries)
+    if field is not None:
+        staged = staged.withColumn(f"{field}_is_string", F.col("_parse.is_string"))
+    return staged.drop("_parse")
 
 
 def entries_map(entries: Column | str) -> Column:

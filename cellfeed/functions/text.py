@@ -43,11 +43,11 @@ def is_valid_line(raw: Column) -> Column:
 
 
 def hidden_path(path: Column, root: str) -> Column:
-    """True when the file name, or a folder below ``root``, starts with '_' or '.'.
+    """True when the file name, or a folder below ``root``, starts with '_' or '.'; never for ``root`` itself.
 
     The paths may differ in how they write the file system: ``file:/a`` is ``/a``.
     """
     scheme = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
     root, path = re.sub(scheme, "", root).rstrip("/") + "/", F.regexp_replace(path, scheme, "")
     rel = F.when(path.startswith(root), F.substring(path, len(root) + 1, 1 << 30)).otherwise(path)
-    return rel.rlike(r"(^|/)[_.]")
+    return rel.rlike(r"(^|/)[_.]") & (path != root.rstrip("/"))

@@ -10,7 +10,7 @@ from cellfeed.plans import changes
 from cellfeed.plans.records import count_by_field, judge, scan_records
 from cellfeed.queries.inputs import cell_store, path, table
 from cellfeed.schemas import CELL_SCHEMA
-from cellfeed.sources.tables import append_cells, read_cells, write_new
+from cellfeed.sources.tables import append_bucketed, append_cells, read_bucketed, read_cells, write_new
 from cellfeed.workspace import new_folder
 
 
@@ -44,6 +44,17 @@ def compact_cell_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CELL_SCHEMA).parquet(out)
 
 
+# Buckets of the store's compacted copy: as many tasks can read it at once.
+BUCKETS = 64
+
+
+def scan_compacted_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the store into buckets of row keys, then read the newest data:json values from these without a shuffle."""
+    out = new_folder(spark, "bucketed")
+    append_bucketed(cell_ops.visible_cells(cell_store(spark, data_dir)), out, BUCKETS)
+    return cell_ops.scan_column(read_bucketed(spark, out, BUCKETS), "data", "json")
+
+
 def cell_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cell: stored rows, distinct versions, oldest, newest and a tie flag."""
     return cell_ops.version_history(cell_store(spark, data_dir))

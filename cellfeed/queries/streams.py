@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cellfeed.queries.inputs import DROP_FOLDER, cell_store, path
+from cellfeed.queries.inputs import DROP_FOLDER, path
 from cellfeed.streaming import jobs
 from cellfeed.workspace import new_folder
 
@@ -31,8 +31,8 @@ def stream_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_count_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
-    seen, counts, ck = (new_folder(spark, n) for n in ("seen-lines", "author-counts", "stream"))
-    jobs.count_authors_stream(jobs.table_stream(spark, data_dir, "feed_lines"), seen, counts, ck)
+    counts, ck = new_folder(spark, "author-counts"), new_folder(spark, "stream")
+    jobs.count_authors_stream(jobs.table_stream(spark, data_dir, "feed_lines"), counts, ck)
     return jobs.streamed_counts(spark, counts)
 
 
@@ -42,31 +42,35 @@ def stream_upsert_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.visible(spark, path(data_dir, "cell_store"), layer)
 
 
+def _flatten_writes(spark: SparkSession, data_dir: str) -> tuple[str, str, str]:
+    flat, held, refused, ck = (new_folder(spark, n) for n in ("flat", "flat-writes", "flat-rejects", "stream"))
+    jobs.flatten_writes_stream(jobs.table_stream(spark, data_dir, "cell_writes"), flat, held, refused, ck)
+    return flat, held, refused
+
+
 def stream_flatten_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    flat, rej, ck = (new_folder(spark, n) for n in ("flat", "flat-rejects", "stream"))
-    jobs.flatten_writes_stream(jobs.table_stream(spark, data_dir, "cell_writes"), flat, rej, ck)
-    return jobs.visible(spark, flat).select(*_CELLS)
+    flat, held, _ = _flatten_writes(spark, data_dir)
+    return jobs.settled_cells(spark, flat, held).select(*_CELLS)
 
 
 def stream_route_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    info, link, rej, ck = (new_folder(spark, n) for n in ("info", "link", "route-rejects", "stream"))
-    jobs.route_writes_stream(jobs.table_stream(spark, data_dir, "cell_writes"), info, link, rej, ck)
+    info, link, held, refused, ck = (new_folder(spark, n) for n in ("info", "link", "route-writes", "route-rejects", "stream"))
+    jobs.route_writes_stream(jobs.table_stream(spark, data_dir, "cell_writes"), info, link, held, refused, ck)
     parts = [
-        jobs.visible(spark, where).select(F.lit(target).alias("target"), *_CELLS)
+        jobs.settled_cells(spark, where, held).select(F.lit(target).alias("target"), *_CELLS)
         for target, where in (("info", info), ("link", link))
     ]
     return parts[0].unionByName(parts[1])
 
 
 def stream_count_by_author_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    state, deltas, ck = (new_folder(spark, n) for n in ("author-state", "author-deltas", "stream"))
-    jobs.seed_author_state(cell_store(spark, data_dir), state)
-    jobs.author_deltas_stream(jobs.table_stream(spark, data_dir, "cell_writes"), state, deltas, ck)
-    return jobs.author_counts(spark, state, deltas)
+    """Counts of the stored records, kept right while the incoming writes replace them."""
+    deltas, ck = new_folder(spark, "author-deltas"), new_folder(spark, "stream")
+    cells = jobs.cell_stream(*(jobs.table_stream(spark, data_dir, name) for name in ("cell_store", "cell_writes")))
+    jobs.author_deltas_stream(cells, deltas, ck)
+    return jobs.author_counts(spark, deltas)
 
 
 def flatten_writes_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The writes that the streaming flatten refuses, with the reason; a redelivered write counts once."""
-    flat, rej, ck = (new_folder(spark, n) for n in ("flat", "flat-rejects", "stream"))
-    jobs.flatten_writes_stream(jobs.table_stream(spark, data_dir, "cell_writes"), flat, rej, ck)
-    return jobs.refused(spark, rej)
+    return jobs.refused(spark, _flatten_writes(spark, data_dir)[2])

@@ -8,12 +8,17 @@ Decompression of ``.gz`` content is the only step that runs in Python; splitting
 
 from __future__ import annotations
 
+import re
 import zlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from cellfeed.functions.text import decode_line, hidden_path, is_valid_line, split_lines
+from cellfeed.workspace import full_path
+
+# Bytes given to the decompressor at a time; what lies behind the end of a member is copied once for each member.
+PIECE = 16_384
 
 
 def gunzip(data: bytes) -> bytes:
@@ -21,13 +26,15 @@ def gunzip(data: bytes) -> bytes:
 
     Damaged or incomplete data fail: a file must not shrink or vanish unnoticed.
     """
-    out = []
-    while data[:2] == b"\x1f\x8b" or not out:
+    out, at = [], 0
+    while data[at : at + 2] == b"\x1f\x8b" or not out:
         member = zlib.decompressobj(wbits=31)
-        out.append(member.decompress(data))
-        if not member.eof:
-            raise ValueError("a gzip file ends before its content does")
-        data = member.unused_data
+        while not member.eof:
+            piece = data[at : at + PIECE]
+            if not piece:
+                raise ValueError("a gzip file ends before its content does")
+            out.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
     return b"".join(out)
 
 
@@ -76,8 +83,10 @@ def read_lines(files: DataFrame, root: str) -> DataFrame:
 def read_folder(spark: SparkSession, path: str) -> DataFrame:
     """``line`` for every line of the text files below ``path``.
 
-    Spark splits large files, decompresses by file ending, skips names that
-    start with '_' or '.' below ``path``, and fails on damaged compressed files.
+    Spark splits large files, decompresses by file ending and fails on damaged
+    compressed files.  Names that start with '_' or '.' below ``path`` (below
+    its first wildcard, if it has one) are skipped.
     """
     text = spark.read.option("recursiveFileLookup", "true").text(path)
-    return text.select(F.make_valid_utf8("value").alias("line"))
+    root = full_path(spark, re.split(r"/[^/]*[*?{\[]", path, maxsplit=1)[0] or "/")
+    return text.where(~hidden_path(F.col("_metadata.file_path"), root)).select(F.make_valid_utf8("value").alias("line"))

@@ -10,6 +10,7 @@ new writes without being copied.
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -49,6 +50,35 @@ def append_cells(cells: DataFrame, path: str, version: int | None = None) -> Non
     cells.select(*CELL_SCHEMA.fieldNames()).write.mode("append").parquet(path)
 
 
+def bucketed_cells(spark: SparkSession, path: str, buckets: int) -> str:
+    """The name of the cell table at ``path``, whose files hold ``buckets`` buckets of row keys.
+
+    Spark knows the buckets by this name only, which each session gives the
+    files when it first needs them.  Scans and merges by row key read such a
+    table without a shuffle.
+    """
+    name = f"cells_{hashlib.md5(path.encode()).hexdigest()}"
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in CELL_SCHEMA)
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(
+            f"create table {name} ({columns}) using parquet clustered by (row_key) sorted by (row_key) "
+            f"into {buckets} buckets location '{location}'"
+        )
+    return name
+
+
+def append_bucketed(cells: DataFrame, path: str, buckets: int) -> None:
+    """Append cells with their versions to a bucketed table, created if absent; each bucket takes one file."""
+    name = bucketed_cells(cells.sparkSession, path, buckets)
+    cells.select(*CELL_SCHEMA.fieldNames()).repartition(buckets, "row_key").write.insertInto(name)
+
+
+def read_bucketed(spark: SparkSession, path: str, buckets: int) -> DataFrame:
+    """All cell versions of a bucketed table."""
+    return spark.table(bucketed_cells(spark, path, buckets))
+
+
 def write_new(df: DataFrame, path: str) -> None:
     """Write a table to a path that must not exist yet (never over a path being read)."""
     df.write.mode("errorifexists").parquet(path)

@@ -35,6 +35,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` as Spark names the files below it: with file system and working folder, and escaped."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(found).toUri().toString()
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to a fresh shared folder and read back: its lineage ends there."""
     path = new_folder(df.sparkSession, label)

@@ -69,8 +69,8 @@ def test_equal_versions_keep_one_write_whole(spark):
     ]
     spark.createDataFrame(writes, "write_id long, " + CELLS).repartition(3).write.parquet(f"{inbox}/writes.parquet")
     for _ in range(2):  # the second run finds nothing new
-        jobs.flatten_writes_stream(jobs.table_stream(spark, inbox, "writes"), f"{out}/flat", f"{out}/rejects", f"{out}/ck")
-    cells = visible_cells(read_cells(spark, f"{out}/flat")).collect()
+        jobs.flatten_writes_stream(jobs.table_stream(spark, inbox, "writes"), f"{out}/flat", f"{out}/held", f"{out}/rejects", f"{out}/ck")
+    cells = jobs.settled_cells(spark, f"{out}/flat", f"{out}/held").collect()
     assert {r.qualifier: r.value for r in cells} == {"a": "9", "b": "1", "c": "3"}
     refused = jobs.refused(spark, f"{out}/rejects").collect()
     assert [(r.write_id, r.version, r.reason, r.payload) for r in refused] == [(3, 6, "not_object", "no object")]

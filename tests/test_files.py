@@ -6,12 +6,13 @@ import bz2
 import gzip
 import os
 import tempfile
+import time
 
 import pandas as pd
 import pytest
 
 from cellfeed.queries import ingest
-from cellfeed.sources.files import file_lines, read_folder
+from cellfeed.sources.files import file_lines, gunzip, read_folder
 from tests import model
 
 
@@ -89,6 +90,32 @@ def test_gzip_members_and_damage(spark):
         file_lines(file_table(spark, ("/x/a.gz", gzip.compress(b"a" * 999)[:-12])), "/x").collect()
 
 
+def test_gzip_time_grows_with_size():
+    """20,000 members take about ten times as long as 2,000; copying the rest for each would take a hundred times."""
+    member = gzip.compress(os.urandom(1_000))
+
+    def seconds(members: int) -> float:
+        data, times = member * members, []
+        for _ in range(3):
+            start = time.perf_counter()
+            assert len(gunzip(data)) == 1_000 * members
+            times.append(time.perf_counter() - start)
+        return min(times)
+
+    assert seconds(20_000) < 40 * seconds(2_000)
+
+
+def test_hidden_names_that_look_like_partitions(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/_in 1"
+    for name in ("a", "_x=1", "k=2/b", "_k=3/c", ".d=4", "e/_f=5/g"):
+        os.makedirs(os.path.dirname(f"{root}/{name}"), exist_ok=True)
+        with open(f"{root}/{name}", "w") as f:
+            f.write(name)
+    assert sorted(r.line for r in read_folder(spark, root).collect()) == ["a", "k=2/b"]
+    assert [r.line for r in read_folder(spark, f"{root}/k=*").collect()] == ["k=2/b"]
+    assert [r.line for r in read_folder(spark, f"{root}/a").collect()] == ["a"]
+
+
 def test_replacement_per_maximal_subpart(spark):
     df = spark.createDataFrame(
         [("/x/f", b"a\xed\xa0\x80b\n\xef\xbf\xbd\n\xc3(\xf0\x9f\x98")], "file_path string, content binary"

@@ -11,7 +11,6 @@ import pytest
 from cellfeed.operators.cells import visible_cells
 from cellfeed.plans.importing import import_lines
 from cellfeed.queries import ingest, store
-from cellfeed.queries.inputs import cell_store
 from cellfeed.sources.tables import read_cells
 from cellfeed.streaming import jobs
 from tests.helpers import rows
@@ -42,7 +41,7 @@ def test_import_and_count_with_restart(spark, lines_pdf):
         stream = jobs.table_stream(spark, inbox, "lines")
         jobs.import_lines_stream(stream, raw, counters, f"{out}/ck-import")
         stream = jobs.table_stream(spark, inbox, "lines")
-        jobs.count_authors_stream(stream, f"{out}/seen", counts, f"{out}/ck-count")
+        jobs.count_authors_stream(stream, counts, f"{out}/ck-count")
         if restart == 0:
             for i, chunk in enumerate(chunks[2:], 2):
                 _drop(inbox, "lines", chunk, i)
@@ -62,15 +61,15 @@ def test_writes_streams_with_redelivery(spark, sf):
     inbox, out = _scratch(), _scratch()
     writes = pd.read_parquet(f"{sf}/cell_writes.parquet").sample(frac=1.0, random_state=3)
     parts = [writes.iloc[i::3] for i in range(3)] + [writes.head(40)]
-    state, deltas, layer = f"{out}/state", f"{out}/deltas", f"{out}/layer"
-    jobs.seed_author_state(cell_store(spark, sf), state)
+    deltas, layer = f"{out}/deltas", f"{out}/layer"
     for i, part in enumerate(parts):
         _drop(inbox, "writes", part, i)
         stream = jobs.table_stream(spark, inbox, "writes")
-        jobs.author_deltas_stream(stream, state, deltas, f"{out}/ck-deltas")
+        cells = jobs.cell_stream(jobs.table_stream(spark, sf, "cell_store"), stream)
+        jobs.author_deltas_stream(cells, deltas, f"{out}/ck-deltas")
         stream = jobs.table_stream(spark, inbox, "writes")
         jobs.upsert_stream(stream, layer, f"{out}/ck-upsert")
-    got = {r.author: r["count"] for r in jobs.author_counts(spark, state, deltas).collect()}
+    got = {r.author: r["count"] for r in jobs.author_counts(spark, deltas).collect()}
     exp = {r.author: r["count"] for r in store.count_by_author_after_writes(spark, sf).collect()}
     assert got == exp
     merged = visible_cells(read_cells(spark, f"{sf}/cell_store.parquet", layer))
@@ -98,3 +97,31 @@ def test_folder_stream_imports_each_file_once(spark):
     ]
     # Each file was imported exactly once: four lines stored in total.
     assert stored.count() == 4
+
+
+@pytest.mark.parametrize("values", [(1, 2), (2, 1)])
+def test_writes_of_one_version_in_two_batches(spark, values):
+    """The greater payload wins for every field that it holds, whichever batch brings it."""
+    inbox, out = _scratch(), _scratch()
+    payloads = {1: '{"a":9,"link":"x","z":1}', 2: '{"b":2,"a":10,"link":"y"}'}
+    for part, k in enumerate(values):
+        _drop(inbox, "writes", pd.DataFrame([(k, "r1", "data", "json", payloads[k], 5)], columns=["write_id", "row_key", "family", "qualifier", "value", "version"]), part)
+        stream = jobs.table_stream(spark, inbox, "writes")
+        jobs.flatten_writes_stream(stream, f"{out}/flat", f"{out}/held", f"{out}/rejects", f"{out}/ck")
+        stream = jobs.table_stream(spark, inbox, "writes")
+        jobs.route_writes_stream(stream, f"{out}/info", f"{out}/link", f"{out}/routed", f"{out}/route-rejects", f"{out}/ck-route")
+    cells = lambda table, held: {r.qualifier: r.value for r in jobs.settled_cells(spark, f"{out}/{table}", f"{out}/{held}").collect()}
+    assert cells("flat", "held") == {"a": "10", "b": "2", "link": "y", "z": "1"}
+    assert cells("info", "routed") == {"a": "10", "b": "2", "z": "1"}
+    assert cells("link", "routed") == {"link": "y"}
+
+
+def test_counts_look_up_keyed_state(spark, lines_pdf):
+    """The plan of a batch keeps its state in the keyed store and reads no table of earlier lines."""
+    inbox, out = _scratch(), _scratch()
+    for part in range(2):
+        _drop(inbox, "lines", lines_pdf.head(200), part)
+        query = jobs.count_authors_stream(jobs.table_stream(spark, inbox, "lines"), f"{out}/counts", f"{out}/ck")
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numRowsUpdated"] == 0 and state["numRowsTotal"] == lines_pdf.head(200)["line"].nunique()
+    assert any(name.startswith("rocksdb") for name in state["customMetrics"])
