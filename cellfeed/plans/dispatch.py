@@ -9,8 +9,10 @@ brought to the driver to launch their jobs one after another.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Callable
+from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -23,11 +25,16 @@ from cellfeed.sources.files import read_folder
 from cellfeed.sources.tables import read_cells
 
 
+def folder_name(name: str) -> str:
+    """A table's name or path as the name of one folder: a name may have a namespace, as in ``ns:flat``."""
+    return quote(name, safe="")
+
+
 def table_locator(warehouse: str) -> Callable[[str], str]:
     """Table names resolve below ``warehouse``; absolute paths and URIs stay as they are."""
 
     def locate(name: str) -> str:
-        return name if name.startswith("/") or ":" in name else f"{warehouse.rstrip('/')}/{name}"
+        return name if re.match(r"/|[A-Za-z][A-Za-z0-9+.-]*:/", name) else f"{warehouse.rstrip('/')}/{folder_name(name)}"
 
     return locate
 
@@ -45,10 +52,13 @@ def stored_inputs(spark: SparkSession, locate: Callable[[str], str]) -> Inputs:
     return Inputs(lambda path: read_folder(spark, locate(path)), lambda name: read_cells(spark, locate(name)))
 
 
-def dispatch(spark: SparkSession, runs: DataFrame, locate: Callable[[str], str],
-             inputs: Inputs | None = None) -> list[dict]:
+def dispatch(spark: SparkSession, runs: DataFrame, locate: Callable[[str], str], inputs: Inputs | None = None,
+             targets: Callable[[int], Callable[[str], str]] | None = None) -> list[dict]:
     """Run every accepted invocation; return one report for each.
 
+    ``locate`` finds what runs read and write; with ``targets``, a run writes
+    where ``targets(run_id)`` finds it.
+
     A report's ``outcome`` is ``done``, ``no_source`` or ``failed``.  A run that
     fails is reported with its error and does not stop the others.
     """
@@ -61,7 +71,7 @@ def dispatch(spark: SparkSession, runs: DataFrame, locate: Callable[[str], str],
             if source is None:
                 report["outcome"] = "no_source"
             else:
-                report["counters"] = _run_one(source, r, locate)
+                report["counters"] = _run_one(source, r, targets(r.run_id) if targets else locate)
         except (PySparkException, Py4JJavaError) as failure:
             report |= {"outcome": "failed", "error": str(failure).splitlines()[0]}
         reports.append(report)
@@ -79,8 +89,8 @@ def _run_one(source: DataFrame, r: Row, locate: Callable[[str], str]) -> dict:
     return run_count(source, target, f"{target}_rejects", *column).counters
 
 
-def run_reports(spark: SparkSession, runs: DataFrame, locate: Callable[[str], str],
-                inputs: Inputs | None = None) -> DataFrame:
+def run_reports(spark: SparkSession, runs: DataFrame, locate: Callable[[str], str], inputs: Inputs | None = None,
+                targets: Callable[[int], Callable[[str], str]] | None = None) -> DataFrame:
     """Run the accepted invocations; one row for each invocation with its outcome and counters.
 
     Refused invocations have the outcome ``refused`` and touch no table.
@@ -88,7 +98,7 @@ def run_reports(spark: SparkSession, runs: DataFrame, locate: Callable[[str], st
     counters = ["lines", "rows", "cols", "valid", "error"]
     reports = [
         (r["run_id"], r["outcome"], *[(r["counters"] or {}).get(c) for c in counters])
-        for r in dispatch(spark, runs, locate, inputs)
+        for r in dispatch(spark, runs, locate, inputs, targets)
     ]
     schema = "run_id bigint, outcome string, " + ", ".join(f"{c} bigint" for c in counters)
     ran = spark.createDataFrame(reports, schema)

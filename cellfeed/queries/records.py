@@ -10,7 +10,7 @@ from cellfeed.operators import sketches
 from cellfeed.operators.cells import visible_cells
 from cellfeed.operators.numbering import sort_and_number
 from cellfeed.operators.requests import resolve_requests
-from cellfeed.plans.dispatch import Inputs, run_reports, table_locator
+from cellfeed.plans.dispatch import Inputs, folder_name, run_reports, table_locator
 from cellfeed.plans.records import (
     count_by_field,
     extract_field,
@@ -187,10 +187,9 @@ STORE_NAME = "feeds_raw"
 def run_submitted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every accepted invocation on the feed lines and the cell store; report outcomes and counters.
 
-    The runs write below a fresh folder, so none reads what another wrote.
+    Each run writes below a folder of its own, so none reads or meets what another wrote.
     """
     lines, written = table(spark, data_dir, "feed_lines"), new_folder(spark, "submitted")
-    names = table_locator(written)
 
     def lines_below(path: str) -> DataFrame | None:
         folder = path.rstrip("/")
@@ -200,5 +199,5 @@ def run_submitted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     def cells_of(name: str) -> DataFrame | None:
         return cell_store(spark, data_dir) if name == STORE_NAME else None
 
-    return run_reports(spark, table(spark, data_dir, "job_runs"), lambda name: names(name.lstrip("/")),
-                       Inputs(lines_below, cells_of))
+    targets = lambda run_id: lambda name: f"{written}/{run_id}/{folder_name(name)}"
+    return run_reports(spark, table(spark, data_dir, "job_runs"), table_locator(written), Inputs(lines_below, cells_of), targets)

@@ -35,3 +35,24 @@ def test_dispatch(spark):
     assert not os.path.exists(f"{root}/warehouse/never")
     text = "".join(open(os.path.join(f"{root}/counts", p)).read() for p in os.listdir(f"{root}/counts") if p.startswith("part-"))
     assert text == "ann\t1\nbob\t1\n"
+
+
+def test_runs_with_one_target_and_names_with_a_namespace(spark, tmp_path_factory):
+    from pyspark.sql import functions as F
+
+    from cellfeed.queries import records
+
+    folder = str(tmp_path_factory.mktemp("tables"))
+    # Made-up tables.
+    spark.createDataFrame([("/in/a", 0, '{"author":"ann"}')], "file_path string, byte_offset long, line string").write.parquet(f"{folder}/feed_lines.parquet")
+    spark.createDataFrame([("k", "data", "json", '{"author":"ann"}', 1)], "row_key string, family string, qualifier string, value string, version long").write.parquet(f"{folder}/cell_store.parquet")
+    count = ["-t", "feeds_raw", "-c", "data:json", "-o", "/out/counts"]
+    runs = [
+        (1, "count_by_author", count), (2, "count_by_author", count),
+        (3, "flatten_json", ["-i", "feeds_raw", "-o", "ns:flat", "-c", "data:json"]),
+        (4, "import_lines", ["-t", "ns:raw", "-c", "data:json", "-i", "/in"]), (5, "flatten_json", ["-i", "ns:none", "-o", "x", "-c", "data:json"]),
+    ]
+    jobs = spark.createDataFrame(runs, "run_id long, program string, args array<string>").withColumn("submitted_at", F.current_timestamp())
+    jobs.write.parquet(f"{folder}/job_runs.parquet")
+    found = {r.run_id: (r.outcome, r.lines, r.valid) for r in records.run_submitted_jobs(spark, folder).collect()}
+    assert found == {1: ("done", None, 1), 2: ("done", None, 1), 3: ("done", None, 1), 4: ("done", 1, None), 5: ("no_source", None, None)}
