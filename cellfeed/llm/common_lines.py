@@ -117,7 +117,9 @@ def shared_lines(docs: DataFrame, min_documents: int, min_chars: int, bits: int
     found = stored(rows.mapInArrow(suspects, f"doc_id {kind}, digest string, key binary, line long"), "suspected-lines")
     place = F.struct("doc_id", "digest", "line")
     common = found.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("least")).where(F.col("n") >= min_documents)
-    return found.join(common, "key").select("doc_id", "digest", "key", "n", F.when(place == F.col("least"), F.col("line")).alias("first"))
+    # The few common keys are exchanged by a key of their own, so Spark can split the rows of a very common line.
+    common = common.select(F.hex("key").alias("of"), "n", "least")
+    return found.join(common, F.hex("key") == F.col("of")).select("doc_id", "digest", "key", "n", F.when(place == F.col("least"), F.col("line")).alias("first"))
 
 
 KEPT = T.StructType([T.StructField("text", T.StringType()), T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])

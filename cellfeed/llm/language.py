@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from cellfeed.llm.batches import strings
+from cellfeed.llm.samples import smallest_hashes
 
 UNKNOWN = "und"
 WINDOW = 256
@@ -120,10 +121,22 @@ class ByteNetwork:
         return [vectors, *filters, back.sum(axis=0), out]
 
 
-def learn_languages(docs: DataFrame) -> ByteNetwork | None:
-    """A network trained on ``docs`` (doc_id, text, lang), or None if no row has a text and a language."""
+def scrambled(windows: np.ndarray, seed: int = 9) -> np.ndarray:
+    """The windows with the letters a-z exchanged, in each by an order of its own: texts in no known language."""
+    tables = np.tile(np.arange(256, dtype=np.uint8), (len(windows), 1))
+    first, last = ord("a"), ord("z") + 1
+    tables[:, first:last] = first + np.random.default_rng(seed).random((len(windows), last - first)).argsort(axis=1)
+    return np.take_along_axis(tables, windows.astype(np.intp), axis=1)
+
+
+def learn_languages(docs: DataFrame, strangers: bool = False) -> ByteNetwork | None:
+    """A network trained on ``docs`` (doc_id, text, lang), or None if no row has a text and a language.
+
+    With ``strangers``, it also learns to tell other languages apart, as
+    UNKNOWN, from scrambled copies of every second window.
+    """
     known = docs.where("lang is not null and text is not null")
-    chosen = known.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_DOCUMENTS)
+    chosen = smallest_hashes(known.select("doc_id").distinct(), MAX_DOCUMENTS)
 
     @F.arrow_udf(T.ArrayType(T.BinaryType()))
     def some_windows(text: pa.Array) -> pa.Array:
@@ -139,6 +152,10 @@ def learn_languages(docs: DataFrame) -> ByteNetwork | None:
     languages = sorted(set(rows["lang"]))
     truth = np.repeat([languages.index(x) for x in rows["lang"]], rows["w"].map(len))
     bytes_ = np.frombuffer(b"".join(w for ws in rows["w"] for w in ws), np.uint8).reshape(-1, WINDOW)
+    if strangers:
+        languages.append(UNKNOWN)
+        bytes_ = np.concatenate([bytes_, scrambled(bytes_[::2])])
+        truth = np.concatenate([truth, np.full(len(bytes_) - len(truth), len(languages) - 1)])
     network = ByteNetwork.start(languages)
     network.fit(bytes_, truth)
     return network
@@ -181,10 +198,12 @@ def identify_languages(docs: DataFrame, training: Column) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), language_of(network).alias("l")).select("doc_id", "held_out", "l.*")
 
 
-def in_known_languages(docs: DataFrame, least: float = 0.3) -> DataFrame:
-    """The rows of ``docs`` whose text is in one of the languages it is labelled with.
+def in_known_languages(docs: DataFrame, certain: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` whose text is in one of the languages that ``docs`` is labelled with.
 
-    Texts without letters go, and those whose best language scores below ``least``.
+    Texts without letters go, and those that are in another language, or
+    garbled, with a probability of at least ``certain``.
     """
-    marked = docs.select(F.struct(*docs.columns).alias("row"), language_of(learn_languages(docs)).alias("l"))
-    return marked.where((F.col("l.lang_pred") != UNKNOWN) & (F.col("l.score") >= least)).select("row.*")
+    marked = docs.select(F.struct(*docs.columns).alias("row"), language_of(learn_languages(docs, strangers=True)).alias("l"))
+    doubtful = (F.col("l.score") > 0) & (F.col("l.score") < certain)
+    return marked.where((F.col("l.lang_pred") != UNKNOWN) | doubtful).select("row.*")

@@ -28,10 +28,9 @@ class Target:
     repeats: float | None = None
 
 
-def words(text: str = "text") -> Column:
-    """A native measure of a text's tokens: its white-space characters and one."""
-    column = F.coalesce(F.col(text), F.lit(""))
-    return F.length(column) - F.length(F.translate(column, " \t\r\n", "")) + 1
+def size_of(text: str = "text") -> Column:
+    """A native measure of a text's tokens that needs no blanks between words: its UTF-8 bytes and one."""
+    return F.octet_length(F.coalesce(F.col(text), F.lit(""))).cast("long") + 1
 
 
 def find_exponent(shares: DataFrame, target: Target, budget: float) -> float:
@@ -66,7 +65,7 @@ def find_exponent(shares: DataFrame, target: Target, budget: float) -> float:
 
 
 def plan_mixture(blocks: DataFrame, target: Target, budget: float, seed: int) -> DataFrame:
-    """source, block and copies: how often the mixture takes a block.
+    """source, block, pass and position: the blocks that the mixture takes, in the order of each pass over a source.
 
     ``blocks`` has source, block and tokens.  The last pass takes a block if at
     least half of it fits the budget.
@@ -74,33 +73,41 @@ def plan_mixture(blocks: DataFrame, target: Target, budget: float, seed: int) ->
     sizes = blocks.groupBy("source").agg(F.sum("tokens").alias("own"))
     total = sizes.agg(F.sum("own")).first()[0]
     if not total:
-        return blocks.select("source", "block", F.lit(0).alias("copies"))
+        return blocks.select("source", "block", F.lit(0).alias("pass"), F.lit(0).alias("position")).where("false")
     shares = sizes.select("source", "own", (F.col("own") / total).alias("share"))
     t = find_exponent(shares, target, budget)
     norm = shares.agg(F.sum(F.pow("share", F.lit(t)))).first()[0]
     quota = shares.select(
         F.col("source").alias("of"), "own", (F.pow("share", F.lit(t)) / norm * budget * total).alias("quota")
     )
-    # At most BLOCKS rows for each source meet in a window.
-    order = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(seed), "source", "passes", "block"), "block")
-    own = blocks.join(quota, F.col("source").eqNullSafe(F.col("of"))).withColumn("passes", F.floor(F.col("quota") / F.col("own")))
+    # At most BLOCKS rows for each source and pass meet in a window.
+    order = Window.partitionBy("source", "pass").orderBy(F.xxhash64(F.lit(seed), "source", "pass", "block"), "block")
+    own = blocks.join(quota, F.col("source").eqNullSafe(F.col("of"))).withColumn("whole", F.floor(F.col("quota") / F.col("own")).cast("int"))
+    passes = own.withColumn("pass", F.explode(F.sequence(F.lit(0), "whole")))
     before = F.sum("tokens").over(order) - F.col("tokens")
-    fits = before + F.col("tokens") / 2 <= F.col("quota") - F.col("passes") * F.col("own")
-    return own.select("source", "block", (F.col("passes") + fits.cast("int")).cast("int").alias("copies"))
+    fits = (F.col("pass") < F.col("whole")) | (before + F.col("tokens") / 2 <= F.col("quota") - F.col("whole") * F.col("own"))
+    placed = passes.select("source", "block", "pass", F.row_number().over(order).alias("position"), fits.alias("fits"))
+    return placed.where("fits").drop("fits")
 
 
-def mix_sources(docs: DataFrame, target: Target, budget: float = 1.0, seed: int = 11) -> DataFrame:
-    """The rows of ``docs`` as often as the mixture takes them.
+def ordered_mixture(docs: DataFrame, target: Target, budget: float = 1.0, seed: int = 11) -> DataFrame:
+    """row (a struct of the columns of ``docs``), pass (from 0) and position for each time the mixture takes a row.
 
     ``docs`` has doc_id, text and source.  The mixture holds ``budget`` times
     the tokens of ``docs``.  A null source is a source of its own.  Rows that
-    repeat are dealt together.
+    repeat are dealt together.  Each pass over a source has an order of its
+    own: position (from 1) is that of the row's block.
     """
     block = F.pmod(F.xxhash64(F.lit(seed), "doc_id", F.coalesce("text", F.lit(""))), F.lit(BLOCKS)).cast("int")
-    sizes = docs.select("source", block.alias("block"), words().alias("tokens"))
+    sizes = docs.select("source", block.alias("block"), size_of().alias("tokens"))
     blocks = stored(sizes.groupBy("source", "block").agg(F.sum("tokens").alias("tokens")), "mixture-blocks")
-    plan = stored(plan_mixture(blocks, target, budget, seed).where("copies > 0"), "mixture-plan")
-    plan = plan.select(F.col("source").alias("of"), F.col("block").alias("taken"), "copies")
+    plan = stored(plan_mixture(blocks, target, budget, seed), "mixture-plan")
+    plan = plan.select(F.col("source").alias("of"), F.col("block").alias("taken"), "pass", "position")
     rows = docs.select(F.struct(*docs.columns).alias("row"), "source", block.alias("block"))
     taken = rows.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("taken")))
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return taken.select("row", "pass", "position")
+
+
+def mix_sources(docs: DataFrame, target: Target, budget: float = 1.0, seed: int = 11) -> DataFrame:
+    """The rows of ``docs`` as often as :func:`ordered_mixture` takes them."""
+    return ordered_mixture(docs, target, budget, seed).select("row.*")

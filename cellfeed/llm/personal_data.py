@@ -20,12 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from cellfeed.llm.batches import strings
+from cellfeed.llm.samples import smallest_hashes
 
 KINDS = ("email", "ip", "card", "phone")
 OTHER = len(KINDS)
-# Training data: documents with the smallest hashes of their ids, and tokens of each.
+# Training data: documents with the smallest hashes of their ids, and runs of tokens at even steps in each.
 MAX_DOCUMENTS = 4_000
-MAX_TOKENS = 200
+MAX_RUNS, RUN = 4, 50
 # Last digits that tell numbers apart: a phone number without its country and area codes.
 TAIL = 7
 
@@ -250,14 +251,17 @@ def added_spans(text: str, tokens: Tokens, chance: np.ndarray, least: float) ->
 def learn_field(docs: DataFrame) -> SkipChainField:
     """A field trained on what the patterns find in a bounded number of documents."""
     holds = docs.where(F.col("text").rlike("[0-9@]"))
-    chosen = holds.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_DOCUMENTS)
+    chosen = smallest_hashes(holds.select("doc_id").distinct(), MAX_DOCUMENTS)
 
     @F.arrow_udf(T.ArrayType(T.StringType()))
     def some_tokens(text: pa.Array) -> pa.Array:
-        """The first tokens with what parts them, so that they can be read again as a text."""
+        """Runs of tokens with what parts them, so that they can be read again as a text."""
         out = []
         for t in strings(text):
-            spans = [m.span() for _, m in zip(range(MAX_TOKENS), TOKEN.finditer(t))]
+            spans = [m.span() for m in TOKEN.finditer(t)]
+            if len(spans) > MAX_RUNS * RUN:
+                starts = [k * (len(spans) - RUN) // (MAX_RUNS - 1) for k in range(MAX_RUNS)]
+                spans = [span for k in starts for span in spans[k : k + RUN]]
             out.append([(" " if k and a - spans[k - 1][1] == 1 else " _ ") + t[a : min(b, a + 200)] for k, (a, b) in enumerate(spans)])
         return pa.array(out, pa.list_(pa.string()))
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from cellfeed.llm.batches import strings
+from cellfeed.llm.samples import smallest_hashes
 from cellfeed.workspace import stored
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -149,8 +150,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     counted = stored(docs.select("doc_id", counts_of("text").alias("c")).select("doc_id", "c.*"), "text-counts")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     known = labels.where("quality is not null").select("doc_id", (F.col("quality") == 0).alias("poor"))
-    known = counted.where(~failed).join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", *COUNTS, "poor")
+    known = smallest_hashes(counted.where(~failed).join(known, "doc_id"), MAX_LABELLED, *COUNTS, "poor")
     named = features()
-    rows = known.limit(MAX_LABELLED).select(*(c.alias(k) for k, c in named.items()), "poor").toPandas()
+    rows = known.select(*(c.alias(k) for k, c in named.items()), "poor").toPandas()
     rules = learn_rules({k: rows[k].to_numpy() for k in named}, rows["poor"].to_numpy(bool))
     return counted.select("doc_id", *COUNTS, failed.alias("base_failed"), (~failed & as_column(rules)).alias("kept"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cellfeed.llm import common_lines, id_planes, language, maxscore, mixing, periodic_runs, personal_data, quality, simhash, token_counts, unigram
 from cellfeed.llm.tokenizing import read_definition
-from cellfeed.workspace import new_folder
+from cellfeed.workspace import checkpoint_root, new_folder
 
 BYTE_BPE, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
@@ -29,7 +29,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 1,024 tokens."""
     definition = read_definition(tokenizer_file(BYTE_BPE))
-    return token_counts.count_tokens(table(spark, data_dir, "documents"), definition, new_folder(spark, "token-counts"))
+    cache = f"{checkpoint_root(spark)}/cellfeed/token-counts"  # kept from run to run
+    return token_counts.count_tokens(table(spark, data_dir, "documents"), definition, cache)
 
 
 def document_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +79,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mixture of all sources, as even as it gets while none repeats more than 1.25 times."""
     docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    mixed = mixing.mix_sources(docs, mixing.Target(repeats=1.25))
-    return mixed.select("doc_id", "source", mixing.words().alias("n_words"))
+    mixed = mixing.ordered_mixture(docs, mixing.Target(repeats=1.25))
+    return mixed.select("row.doc_id", "row.source", "pass", "position", F.octet_length("row.text").alias("n_bytes"))
 
 
 def run_digests(docs: DataFrame) -> DataFrame:

@@ -46,6 +46,37 @@ def passages(text: str) -> tuple[str, list[tuple[int, str]]]:
     return "\n".join(own).strip("\n") if quoted else text, [(k, "\n".join(lines).rstrip()) for k, lines in quoted]
 
 
+def without_quotations(text: str, linked: set[bytes]) -> str:
+    """The text without the quoted paragraphs whose digests are in ``linked``, and the blank quoted lines after them.
+
+    Other lines behind marks, such as shell prompts, are the message's own.
+    """
+    kept, paragraph, level, gone = [], [], 0, False
+
+    def close() -> None:
+        nonlocal paragraph, gone
+        if paragraph:
+            gone = digest(plain("\n".join(rest for _, rest in paragraph))) in linked
+            kept.extend(line for line, _ in paragraph if not gone)
+            paragraph = []
+
+    for line in text.split("\n"):
+        marks = MARKS.match(line)
+        rest, deep = (line[marks.end() :], marks[0].count(">")) if marks else (line, 0)
+        if deep != level or not rest.strip():
+            close()
+        if not deep:
+            kept.append(line)
+            gone = False
+        elif rest.strip():
+            paragraph.append((line, rest))
+        elif not gone:
+            kept.append(line)
+        level = deep
+    close()
+    return "\n".join(kept).strip("\n") if len(kept) < text.count("\n") + 1 else text
+
+
 def plain(passage: str) -> str:
     """A passage's words in lower case, however they are spaced or broken into lines."""
     return " ".join(passage.lower().split())
@@ -104,8 +135,13 @@ def runs_of(text: pa.Array, sizes: pa.Array) -> pa.Array:
     return pa.array([sorted(runs(t, set(s.as_py()))) for t, s in zip(strings(text), sizes)], pa.list_(pa.binary()))
 
 
+@F.arrow_udf(T.StringType())
+def unquoted(text: pa.Array, linked: pa.Array) -> pa.Array:
+    return pa.array([without_quotations(t, {*(d or ())}) for t, d in zip(strings(text), linked.to_pylist())], pa.string())
+
+
 def quotation_links(read: DataFrame) -> DataFrame:
-    """conv_id, turn, level and source: the earlier turns that each message quotes.
+    """conv_id, turn, level, part and source: the earlier turns that each paragraph quoted in a message is from.
 
     A piece belongs to the first turn that wrote it as a message, paragraph or
     line, else to the first that wrote it as some of its lines.  A passage is
@@ -127,7 +163,7 @@ def quotation_links(read: DataFrame) -> DataFrame:
     found = quoted.join(sources, ["conv_id", "digest"]).withColumn("source", earlier).where("source is not null")
     part = ["conv_id", "turn", "level", "part"]
     found = found.groupBy(*part, "rank").agg(F.collect_set("source").alias("sources"))
-    return found.groupBy(*part).agg(F.min_by("sources", "rank").alias("sources")).select("conv_id", "turn", "level", F.explode("sources").alias("source"))
+    return found.groupBy(*part).agg(F.min_by("sources", "rank").alias("sources")).select("conv_id", "turn", "level", "part", F.explode("sources").alias("source"))
 
 
 def reply_order(messages: DataFrame) -> DataFrame:
@@ -137,12 +173,15 @@ def reply_order(messages: DataFrame) -> DataFrame:
     earlier turn that wrote a passage quoted at the lowest level found;
     thread is the turn that a chain of replies starts from and depth the
     replies in between, so (conv_id, thread, depth, turn) is the reply order.
-    A passage that several turns wrote belongs to the first.  Quotations of
-    unknown origin are removed too.  A null text is "".
+    A passage that several turns wrote belongs to the first.  Lines behind
+    marks that no earlier message wrote stay in the text.  A null text is "".
     """
-    read = stored(messages.select("conv_id", "turn", "role", parts_of("text").alias("p")).select("conv_id", "turn", "role", "p.*"), "messages")
+    parted = messages.select("conv_id", "turn", "role", "text", parts_of("text").alias("p"))
+    read = stored(parted.select("conv_id", "turn", "role", "text", "p.*"), "messages")
     nearest = F.max_by("source", F.struct(-F.col("level"), "source"))
-    links = quotation_links(read).groupBy("conv_id", "turn").agg(nearest.alias("reply_to"), F.count_distinct("source").alias("n_quoted"))
+    links = quotation_links(read).groupBy("conv_id", "turn").agg(
+        nearest.alias("reply_to"), F.count_distinct("source").alias("n_quoted"), F.collect_set("part").alias("linked")
+    )
     # Follow the replies up, twice as far in each pass.
     up = stored(links.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")), "replies")
     while True:
@@ -155,5 +194,5 @@ def reply_order(messages: DataFrame) -> DataFrame:
     return (
         read.join(links, ["conv_id", "turn"], "left").join(up, ["conv_id", "turn"], "left")
         .select("conv_id", F.coalesce("thread", "turn").alias("thread"), F.coalesce("depth", F.lit(0)).alias("depth"), "turn", "role",
-                "reply_to", F.coalesce("n_quoted", F.lit(0)).alias("n_quoted"), F.col("own").alias("text"))
+                "reply_to", F.coalesce("n_quoted", F.lit(0)).alias("n_quoted"), unquoted("text", "linked").alias("text"))
     )

@@ -153,9 +153,12 @@ def near_duplicates(docs: DataFrame, size: int = 3, radius: int = 3) -> DataFram
 
 
 def without_near_duplicates(docs: DataFrame, size: int = 3, radius: int = 3) -> DataFrame:
-    """The rows of ``docs`` but for those whose component holds a smaller doc_id.
+    """The rows of ``docs`` but for those whose component holds one with a smaller doc_id and text digest.
 
-    Rows with one doc_id count as one document and stay or go together.
+    A doc_id that repeats, or is null, does not tie different texts together.
+    Rows that repeat both doc_id and text stay or go together.
     """
-    groups = near_duplicates(docs, size, radius)
-    return docs.join(groups.where("doc_id > component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    key = F.struct("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), size, radius)
+    gone = groups.where("doc_id > component_id").select(F.col("doc_id").alias("gone")).distinct()
+    return docs.join(gone, key == F.col("gone"), "left_anti").select(*docs.columns)

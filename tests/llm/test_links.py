@@ -40,7 +40,24 @@ def test_replies_are_ordered_without_quotations(spark):
     one = sorted((r.thread, r.depth, r.turn, r.reply_to, r.n_quoted, r.text) for r in found if r.conv_id == 1 and r.reply_to is not None)
     assert one == [(0, 1, 1, 0, 1, "Use more water."), (0, 2, 3, 1, 2, "How much?")]
     rest = {r.turn: r.text for r in found if r.conv_id == 1 and r.reply_to is None}
-    assert rest == {0: rows[0][3], 2: rows[2][3], 4: "Hello"}
+    assert rest == {0: rows[0][3], 2: rows[2][3], 4: rows[4][3]}  # what nobody wrote before is no quotation
+
+
+def test_own_lines_behind_marks_stay(spark, odd_docs):
+    # A made-up conversation with shell prompts and a quotation that nobody wrote.
+    rows = [
+        (0, "user", "It says:\n>>> print(1)\n1\n> dir"),
+        (1, "assistant", "> 1\nThat is right.\n>>> exit()"),
+        (2, "user", "> Never written here.\n>\n> That is right.\n\nThanks"),
+        (3, "user", "long " * 200_000 + "\n> Thanks"),
+    ]
+    schema = "conv_id long, turn long, role string, text string"
+    found = {r.turn: (r.reply_to, r.text) for r in quotes.reply_order(spark.createDataFrame([(1, *r) for r in rows], schema)).collect()}
+    assert found[0] == (None, rows[0][2])
+    assert found[1] == (0, "That is right.\n>>> exit()")
+    assert found[2] == (1, "> Never written here.\n>\n\nThanks")
+    assert found[3] == (2, "long " * 200_000)
+    assert quotes.reply_order(spark.createDataFrame([], schema)).count() == 0
 
 
 def test_parts_of_messages_are_linked(spark):
