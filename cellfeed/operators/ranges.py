@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame, Window, functions as F
 
 from cellfeed.functions.keys import key_prefix
+from cellfeed.workspace import stored
 
 KEY_BITS = 32
 KEY_MAX = (1 << KEY_BITS) - 1
@@ -74,7 +75,7 @@ def key_range_counts(cells: DataFrame, plans: DataFrame) -> DataFrame:
     after = F.when(F.col("range_end") > KEY_MAX, KEY_MAX + 1).otherwise(F.col("range_end") + 1)
     spans = spans.unionByName(whole).withColumns({"a": clip(F.col("range_start")), "b": clip(after)})
     points = spans.select(F.explode(F.array("a", "b", F.lit(KEY_MAX + 1).cast("bigint"))).alias("x"))
-    below = _keys_below(keys, points)
+    below = stored(_keys_below(keys, points), "keys-below")
     at = lambda name: below.select(F.col("x").alias(name), F.col("below").alias(f"below_{name}"))
     counted = spans.withColumn("all", F.lit(KEY_MAX + 1).cast("bigint")).join(at("a"), "a").join(at("b"), "b").join(at("all"), "all")
     inside = F.col("below_b") - F.col("below_a")
@@ -123,7 +124,7 @@ def halving_ranges(cells: DataFrame, parts: int = 10) -> DataFrame:
     of the few oversized 16-bit buckets for deeper levels.  At each depth at
     most ``parts`` prefixes can be oversized, so every table here is bounded.
     """
-    keys = distinct_keys(cells).select("k").persist()
+    keys = stored(distinct_keys(cells).select("k"), "row-keys")
     total = keys.count()
     limit = math.ceil(total / parts)
     half = KEY_BITS // 2
@@ -142,7 +143,7 @@ def halving_ranges(cells: DataFrame, parts: int = 10) -> DataFrame:
         .groupBy("d", F.expr(f"shiftright(k, {KEY_BITS} - d)").alias("p"))
         .agg(F.count("*").alias("n"))
     )
-    levels = shallow.unionByName(deep).persist()
+    levels = stored(shallow.unionByName(deep), "key-levels")
 
     split = levels.where((F.col("n") > limit) & (F.col("d") < KEY_BITS)).select("d", "p")
     children = split.select(

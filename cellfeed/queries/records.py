@@ -11,6 +11,7 @@ from cellfeed.operators.cells import visible_cells
 from cellfeed.operators.numbering import sort_and_number
 from cellfeed.operators.requests import resolve_requests
 from cellfeed.plans.dispatch import Inputs, folder_name, run_reports, table_locator
+from cellfeed.plans.exports import export_records
 from cellfeed.plans.records import (
     count_by_field,
     extract_field,
@@ -21,7 +22,7 @@ from cellfeed.plans.records import (
     run_route,
 )
 from cellfeed.queries.inputs import cell_store, judged, scanned, table
-from cellfeed.sources.tables import read_cells
+from cellfeed.sources.tables import read_cells, read_output
 from cellfeed.workspace import new_folder
 
 _CELLS = ["row_key", "family", "qualifier", "value"]
@@ -65,6 +66,13 @@ def route_json_link(spark: SparkSession, data_dir: str) -> DataFrame:
     return _routed(spark, data_dir, "link")
 
 
+def export_routed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the records, then export info and link cells together as one JSON line for each record."""
+    info, link, rejected = (new_folder(spark, n) for n in ("info", "link", "route-rejects"))
+    run_route(cell_store(spark, data_dir), info, link, rejected)
+    return export_records(new_folder(spark, "exported"), read_output(spark, info), read_output(spark, link))
+
+
 def route_json_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.rejects(judged(spark, data_dir), "route_reason")
 

@@ -2,8 +2,8 @@
 
 Jobs write their tables below the folder that the cluster names in
 ``spark.checkpoint.dir``; that folder is shared by all executors, so written
-tables survive the loss of any executor.  A session without that setting uses
-a folder below ``spark.sql.warehouse.dir``, which executors share as well.
+tables survive the loss of any executor.  A local session without that setting
+uses a folder below ``spark.sql.warehouse.dir``; a cluster must name one.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
