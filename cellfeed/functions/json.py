@@ -14,6 +14,7 @@ cut into tokens and checked by :func:`cut_object` instead.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -294,3 +295,26 @@ def top_level_types(payload: Column | str) -> Column:
         return F.struct(new_d.alias("d"), new_e.alias("e"), new_t.alias("t"))
 
     return F.aggregate(chars, init, step)["t"]
+
+
+_SHORT = {"\b": "b", "\t": "t", "\n": "n", "\f": "f", "\r": "r"}
+_CONTROLS = {chr(k): "\\" + _SHORT.get(chr(k), f"u{k:04X}") for k in range(0x20)}
+
+
+def quoted(text: Column) -> Column:
+    """``text`` as a JSON string that escapes only what it must."""
+    escaped = F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
+    # Few texts hold control characters, which take a pass each.
+    clean = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(_CONTROLS[c])), _CONTROLS, escaped)
+    return F.concat(F.lit('"'), F.when(text.rlike(r"[\x00-\x1f]"), clean).otherwise(escaped), F.lit('"'))
+
+
+# The part of a text that may stand in a JSON string as it is, then a quotation mark or backslash that may not.
+_UNESCAPED = r'\G((?:[^"\\]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+)(["\\])'
+
+
+def resolve_escapes(text: Column) -> Column:
+    """``text`` with its JSON string escapes resolved once; any other backslash stays."""
+    string = F.concat(F.lit('["'), F.regexp_replace(text, _UNESCAPED, r"$1\\$2"), F.lit('"]'))
+    read = F.from_json(string, "array<string>", {**STRICT_JSON, "allowUnquotedControlChars": "true"})
+    return F.when(text.contains("\\"), F.get(read, 0)).otherwise(text)

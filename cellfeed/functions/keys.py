@@ -39,3 +39,10 @@ def escape_bytes(col: Column | str) -> Column:
         ),
     )
     return F.when(c.isNotNull(), F.array_join(rendered, ""))
+
+
+def unescape_bytes(text: Column) -> Column:
+    """The string whose bytes :func:`escape_bytes` rendered; bytes that are no UTF-8 are replaced."""
+    runs = F.regexp_extract_all(text, F.lit(r"[^\\]++|(?:\\x[0-9A-F]{2})++|\\"), 0)
+    as_bytes = lambda run: F.make_valid_utf8(F.unhex(F.replace(run, F.lit("\\x"), F.lit(""))).cast("string"))
+    return F.array_join(F.transform(runs, lambda run: F.when(run.startswith("\\x"), as_bytes(run)).otherwise(run)), "")

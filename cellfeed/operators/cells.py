@@ -28,6 +28,11 @@ def visible_cells(cells: DataFrame) -> DataFrame:
     return newest(cells, CELL_IDENTITY).select(*CELL_IDENTITY, "value", "version")
 
 
+def live_cells(cells: DataFrame) -> DataFrame:
+    """The visible table without deleted cells, whose newest version has no value."""
+    return visible_cells(cells).where(F.col("value").isNotNull())
+
+
 def scan_column(cells: DataFrame, family: str, qualifier: str) -> DataFrame:
     """Newest value of one column (exact family and qualifier) per row key.
 

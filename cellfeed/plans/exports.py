@@ -4,23 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
+from cellfeed.functions.json import quoted
 from cellfeed.operators.cells import visible_cells
 from cellfeed.workspace import stored
 
-_SHORT = {"\b": "b", "\t": "t", "\n": "n", "\f": "f", "\r": "r"}
-_CONTROLS = {chr(k): "\\" + _SHORT.get(chr(k), f"u{k:04X}") for k in range(0x20)}
-
-
-def quoted(text: Column) -> Column:
-    """``text`` as a JSON string that escapes only what it must."""
-    escaped = F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit('"'), F.lit('\\"'))
-    # Few texts hold control characters, which take a pass each.
-    clean = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(_CONTROLS[c])), _CONTROLS, escaped)
-    return F.concat(F.lit('"'), F.when(text.rlike(r"[\x00-\x1f]"), clean).otherwise(escaped), F.lit('"'))
-
-
 def record_lines(*tables: DataFrame) -> DataFrame:
     """row_key, record: the cells that each row has in any of the tables, as one JSON object.
 

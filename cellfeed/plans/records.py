@@ -60,6 +60,13 @@ def judge(scanned: DataFrame, field: str | None = "author", link: str = "link",
     return classify(parsed, field, link)
 
 
+def judge_typed(scanned: DataFrame, link: str = "link") -> DataFrame:
+    """As :func:`judge` for flatten and route, with each value a struct of its text and JSON type."""
+    judged = classify(parse_records(scanned, value="payload", field=None, types=True), None, link)
+    typed = lambda e: F.struct(e["key"].alias("key"), F.struct(e["value"].alias("text"), e["type"].alias("type")).alias("value"))
+    return judged.withColumn("entries", F.transform("entries", typed))
+
+
 # ---------------------------------------------------------------- flatten
 
 def flatten_cells(classified: DataFrame, family: str = "data", carry: tuple[str, ...] = ()) -> DataFrame:
