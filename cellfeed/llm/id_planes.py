@@ -149,3 +149,30 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
     return docs.join(before, "part").select(
         "doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"
     )
+
+
+def read_texts(spark: SparkSession, path: str, definition: str) -> DataFrame:
+    """doc_id and text of each document in the files, decoded from its ids alone, but for its end id."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decode = encoder(definition).tokenizer.decode_batch
+        for batch in batches:
+            for doc_ids, sizes, data in zip(*(batch.column(k) for k in ("doc_ids", "sizes", "data"))):
+                ids, ends = unpack(data.as_py()), np.cumsum(sizes.values.to_numpy())
+                texts = decode([x[:-1].tolist() for x in np.split(ids, ends[:-1])], skip_special_tokens=False)
+                yield pa.RecordBatch.from_arrays([doc_ids.values, pa.array(texts, pa.string())], ["doc_id", "text"])
+
+    return spark.read.parquet(path).select("doc_ids", "sizes", "data").mapInArrow(read, "doc_id long, text string")
+
+
+def restore_texts(docs: DataFrame, definition: str, path: str, end_id: int) -> DataFrame:
+    """doc_id, text and same for each row of ``docs``, whose doc_id is unique: the text that its stored ids give.
+
+    The ids are written to ``path`` first.  A null text has no ids and comes
+    back as null.  ``same`` tells whether the text equals the document's own.
+    """
+    write_ids(docs.where("text is not null"), definition, path, end_id)
+    back = read_texts(docs.sparkSession, path, definition).withColumnRenamed("text", "restored")
+    return docs.select("doc_id", "text").join(back, "doc_id", "left").select(
+        "doc_id", F.col("restored").alias("text"), F.col("text").eqNullSafe(F.col("restored")).alias("same")
+    )

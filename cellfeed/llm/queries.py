@@ -40,6 +40,12 @@ def document_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return id_planes.read_ids(spark, path)
 
 
+def restored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text decoded again from its stored token ids, and whether it equals the original."""
+    definition = read_definition(tokenizer_file(BYTE_BPE))
+    return id_planes.restore_texts(table(spark, data_dir, "documents"), definition, new_folder(spark, "token-ids"), end_id=2)
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"), size=3, radius=3)

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F, types as T
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from cellfeed.llm.tokenizing import MARK, PieceStore, runs
 
@@ -82,6 +83,7 @@ class Unigram:
     texts: np.ndarray  # bytes of all pieces as decoded, one after another
     starts: np.ndarray
     by_word: bool  # no piece holds a blank after another character
+    rules: SentencePieceProcessor | None = None  # normalises texts before they are cut, if the model asks for it
     store: PieceStore = field(default_factory=PieceStore)
 
     def viterbi(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -157,8 +159,11 @@ class Unigram:
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self.store.slots) > MAX_WORDS:
             self.store = PieceStore()
-        texts = pc.replace_substring(texts, MARKER, " ")
-        led = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(BLANK, texts, EMPTY))
+        if self.rules:  # these also put a marker before the text, or not
+            led = pc.replace_substring(pa.array(self.rules.normalize(texts.to_pylist()), pa.large_string()), MARKER, " ")
+        else:
+            texts = pc.replace_substring(texts, MARKER, " ")
+            led = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(BLANK, texts, EMPTY))
         if not self.by_word or pc.any(pc.match_substring(texts, MARK)).as_py():
             cut = pa.array([WORDS.findall(t) if self.by_word else [t] for t in led.to_pylist()], pa.large_list(pa.large_string()))
         else:
@@ -186,6 +191,14 @@ class Unigram:
         return [data[a + (data[a : a + 1] == b" ") : b] for a, b in zip(cuts, cuts[1:])]
 
 
+def changes_texts(model: SentencePieceProcessor) -> bool:
+    """Whether the model's normaliser does more than write blanks as markers and put one before the text."""
+    made = sentencepiece_model_pb2.ModelProto()
+    made.ParseFromString(model.serialized_model_proto())
+    spec = made.normalizer_spec
+    return bool(spec.precompiled_charsmap) or spec.remove_extra_whitespaces or not (spec.add_dummy_prefix and spec.escape_whitespaces)
+
+
 @lru_cache(maxsize=2)
 def read_model(path: str) -> Unigram:
     """The vocabulary of a SentencePiece model file.
@@ -194,9 +207,7 @@ def read_model(path: str) -> Unigram:
     of its merges instead (0, -1, -2, ...); rank r then counts as the log of
     its share under Zipf's law, 1 / ((r + 1) * H) with H the sum over all ranks.
     """
-    import sentencepiece
-
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    model = SentencePieceProcessor(model_file=path)
     n = model.get_piece_size()
     pieces = [model.id_to_piece(i) for i in range(n)]
     plain = [i for i in range(n) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
@@ -212,6 +223,7 @@ def read_model(path: str) -> Unigram:
         double_array([pieces[i].encode() for i in plain]), np.array(plain, np.uint32), scores.astype(np.float32),
         np.array(codes, np.uint32), model.unk_id(), np.frombuffer(b"".join(texts), np.uint8),
         np.concatenate([[0], np.cumsum([len(t) for t in texts])]), not any(re.search(f"[^{MARKER}]{MARKER}", pieces[i]) for i in plain),
+        model if changes_texts(model) else None,
     )
 
 
@@ -236,7 +248,8 @@ def token_ids(vocabulary, name: str) -> Column:
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """doc_id, n_tokens, token_ids and restored (the ids decode to the text) for each row of ``docs``.
 
-    A null text is ""; it has no ids.  A text that holds the marker U+2581 itself gets a blank back.
+    A null text is ""; it has no ids.  A model with a normaliser encodes the
+    normalised texts, which are what its ids decode to.  A text that holds the marker U+2581 itself gets a blank back.
     """
     sent = docs.sparkSession.sparkContext.broadcast(read_model(model_file))
     coded = docs.select("doc_id", token_ids(sent, "text").alias("t"))

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from cellfeed.llm import id_planes, token_counts, unigram
@@ -74,6 +75,34 @@ def test_id_files(spark, odd_docs, no_docs):
     assert id_planes.read_ids(spark, empty).count() == 0
 
 
+def test_texts_come_back_from_id_files(spark, odd_docs, no_docs):
+    path, known = scratch(), odd_docs.where("text is not null")
+    special = spark.createDataFrame([(100 + k, t) for k, t in enumerate(TEXTS)], "doc_id long, text string")
+    id_planes.write_ids(known.select("doc_id", "text").unionByName(special), DEFINITION, path, end_id=2)
+    expected = [(r.doc_id, r.text) for r in [*known.collect(), *special.collect()]]
+    assert sorted(map(tuple, id_planes.read_texts(spark, path, DEFINITION).collect()), key=repr) == sorted(expected, key=repr)
+    once = odd_docs.where("doc_id is not null").dropDuplicates(["doc_id"])
+    back = id_planes.restore_texts(once, DEFINITION, scratch(), end_id=2).collect()
+    assert {(r.doc_id, r.text, r.same) for r in back} == {(r.doc_id, r.text, True) for r in once.collect()}
+    assert id_planes.restore_texts(no_docs, DEFINITION, scratch(), end_id=2).count() == 0
+
+
+def test_a_models_normaliser_is_applied(spark):
+    made, rules = sentencepiece_model_pb2.ModelProto(), sentencepiece_model_pb2.ModelProto()
+    with open(tokenizer_file(PIECES), "rb") as f:
+        made.ParseFromString(f.read())
+    rules.ParseFromString(sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto())
+    made.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+    made.normalizer_spec.remove_extra_whitespaces = True
+    path = scratch()
+    with open(path, "wb") as f:
+        f.write(made.SerializeToString())
+    texts = ["  ﬁve  Ⅷ ½ ", "ｆｕｌｌ width", "", "plain words", "a\tb\nc"]
+    clean = ["five VIII 1⁄2", "full width", "", "plain words", "a b c"]
+    ids = lambda ts, model: [r.token_ids for r in unigram.encode_texts(spark.createDataFrame(list(enumerate(ts)), "doc_id long, text string"), model).orderBy("doc_id").collect()]
+    assert ids(texts, path) == ids(clean, tokenizer_file(PIECES))
+
+
 def test_pieces_decode_to_their_texts(spark, odd_docs, no_docs):
     model = tokenizer_file(PIECES)
     coded = unigram.encode_texts(odd_docs, model)
