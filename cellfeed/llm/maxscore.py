@@ -16,8 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
-# Vectors in a shard and queries in a block: what one comparison holds in memory.
-SHARD, QUERIES = 8_192, 1_024
+# Components of vectors and of queries that meet in one group: what a task holds in memory at a time.
+VECTORS, QUERIES = 1 << 22, 1 << 20
+# Vectors in a shard, small enough for a processor's cache.
+SHARD = 8_192
 
 
 class Shard:
@@ -65,6 +67,15 @@ def exact(queries: np.ndarray, vectors: np.ndarray) -> type:
     return np.float64 if most < 2**52 else np.int64
 
 
+def merge(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best rows of each query; of equal scores, the smaller vector id."""
+    order = np.lexsort((vec, -score, query))
+    query = query[order]
+    rank = np.arange(len(query)) - np.searchsorted(query, query)
+    best = order[rank < k]
+    return query[rank < k], vec[best], score[best]
+
+
 def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """query_id, rank (from 1), vec_id, score: the k best inner products of each query with the vectors.
 
@@ -79,25 +90,29 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     vectors, queries = clean(vectors), clean(queries)
     n, width = vectors.agg(F.count("*"), F.max(F.size("terms"))).first()
     asked, wide = queries.agg(F.count("*"), F.max(F.size("terms"))).first()
-    shards, blocks, width = -(-n // SHARD) or 1, -(-asked // QUERIES) or 1, max(width or 1, wide or 1, 1)
-    deal = lambda df, parts: df.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part")).agg(F.collect_list(F.struct("id", "terms")).alias("rows"))
-    every = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    index = deal(vectors, shards).select("part", every(blocks).alias("block"), F.col("rows").alias("shard"))
-    blocked = deal(queries, blocks).select(every(shards).alias("part"), F.col("part").alias("block"), F.col("rows").alias("asked"))
-    # Each shard meets each block of queries in a group of its own, which tasks share out evenly.
+    width = max(width or 1, wide or 1, 1)
+    # Large parts keep down how often vectors and queries travel; few vectors are still shared out to all tasks.
+    tasks = min(vectors.sparkSession.sparkContext.defaultParallelism, -(-n // SHARD))
+    parts, blocks = max(-(-n * width // VECTORS), tasks, 1), -(-asked * width // QUERIES) or 1
+    deal = lambda df, n: df.groupBy(F.pmod(F.xxhash64("id"), F.lit(n)).alias("part")).agg(F.collect_list(F.struct("id", "terms")).alias("rows"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    index = deal(vectors, parts).select("part", every(blocks).alias("block"), F.col("rows").alias("held"))
+    blocked = deal(queries, blocks).select(every(parts).alias("part"), F.col("part").alias("block"), F.col("rows").alias("asked"))
+    # Each part meets each block of queries in a group of its own, which tasks share out evenly.
     pairs = index.withColumn("part", F.col("part").cast("int")).join(blocked.withColumn("block", F.col("block").cast("int")), ["part", "block"])
 
     def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, asked in zip(batch.column("shard"), batch.column("asked")):
+            for rows, asked in zip(batch.column("held"), batch.column("asked")):
                 (ids, found), (query_ids, wanted) = _matrix(rows, width), _matrix(asked, width)
-                kind = exact(wanted, found)
-                shard, wanted = Shard(ids, found.astype(kind)), wanted.astype(kind)
-                tops = [shard.search(q, v, k) for q, v in zip(query_ids, wanted)]
-                sizes = [len(t[0]) for t in tops]
-                columns = (np.repeat(query_ids, sizes), *(np.concatenate(x).astype(np.int64) for x in zip(*tops)))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
-
-    found = pairs.select("shard", "asked").mapInArrow(best, "query_id long, vec_id long, score long")
+                kind, tops = exact(wanted, found), []
+                wanted = wanted.astype(kind)
+                for at in range(0, len(ids), SHARD):
+                    shard = Shard(ids[at : at + SHARD], found[at : at + SHARD].astype(kind))
+                    tops += [(np.full(len(t[0]), q), *t) for q, t in ((q, shard.search(q, v, k)) for q, v in zip(query_ids, wanted))]
+                query, vec, score = merge(*(np.concatenate(x).astype(np.int64) for x in zip(*tops)), k)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (query, vec, score)], ["query_id", "vec_id", "score"])
+
+    found = pairs.select("held", "asked").mapInArrow(best, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -2,16 +2,34 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import numpy as np
 import pytest
 
-from cellfeed.llm import maxscore, quotes
+from cellfeed.llm import maxscore, queries, quotes
+
+
+def test_nearest_vectors_equals_all_scores(spark):
+    """Components count in whole 1/1024ths, rounded down; vectors with odd components take no part."""
+    pick, nan, path = np.random.default_rng(5), float("nan"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    data = {k: (pick.normal(size=8) / 3).astype("f4").tolist() for k in range(450)}
+    odd = {450: None, 500: [nan] * 8, 600: [1.0, None] * 4, 460: [float("inf")] * 8}
+    rows = spark.createDataFrame([*data.items(), *odd.items()], "vec_id long, embedding array<float>")
+    rows.write.parquet(f"{path}/embeddings.parquet")
+    whole = np.floor(np.array([*data.values()]) * 1024).astype(int)
+    expected = []
+    for q in range(0, 450, 100):
+        scores = whole @ whole[q]
+        order = [k for k in sorted(range(450), key=lambda k: (-scores[k], k)) if k != q][:10]
+        expected += [(q, r + 1, k, scores[k]) for r, k in enumerate(order)]
+    assert sorted(map(tuple, queries.nearest_vectors(spark, path).collect())) == expected
 
 
 @pytest.mark.parametrize("large", [3, 2**28])
 def test_search_equals_all_scores(spark, monkeypatch, large):
-    monkeypatch.setattr(maxscore, "SHARD", 100)
-    monkeypatch.setattr(maxscore, "QUERIES", 8)
+    for name, size in {"SHARD": 30, "VECTORS": 3000, "QUERIES": 96}.items():
+        monkeypatch.setattr(maxscore, name, size)
     pick = np.random.default_rng(large)
     data = {k: pick.integers(-large, large, 12 if k % 9 else 7).tolist() for k in range(700)}
     vectors = spark.createDataFrame([*data.items(), *list(data.items())[:60], (None, [1]), (900, None), (901, [None, 1])], "id long, terms array<long>")
