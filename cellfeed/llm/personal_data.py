@@ -38,6 +38,7 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TOKEN = re.compile(r"(?<![^\x20\t-\r])[^\x20\t-\r0-9@]*+[0-9@][^\x20\t-\r]*")
 NO_DIGIT = re.compile(r"[^0-9]+")
+OTHER_DIGITS = str.maketrans("0123456789", "9876543210")
 EDGES = ".,;:!?\"'()[]{}<>"
 
 Span = tuple[int, int, int]  # kind, start, end
@@ -145,6 +146,30 @@ def read_tokens(text: str, base: list[Span]) -> Tokens:
     return Tokens(spans, features, kinds, edges(chain), edges(repeats(text, spans, kinds)))
 
 
+def respelled(text: str, base: list[Span]) -> tuple[str, list[Span]]:
+    """The text followed by its phone and card numbers written as no pattern finds them, and all spans.
+
+    Beside each stands a number that looks the same but repeats nothing and is
+    no personal data, so that the link tells the two apart and not the look.
+    """
+    spans = list(base)
+    for kind, a, b in base:
+        number = text[a:b]
+        if KINDS[kind] == "phone":
+            parts = re.findall("[0-9]+", number)
+            local = parts[1:] if len("".join(parts[1:])) >= TAIL else parts
+            forms = {"".join(local), ".".join(local)}
+        elif KINDS[kind] == "card":
+            forms = {".".join(re.findall("[0-9]{1,4}", NO_DIGIT.sub("", number)))}
+        else:
+            continue
+        for form in sorted(forms):
+            text += " _ "
+            spans.append((kind, len(text), len(text) + len(form)))
+            text += f"{form} _ {form.translate(OTHER_DIGITS)}"
+    return text, spans
+
+
 @dataclass
 class SkipChainField:
     emit: np.ndarray  # (N_FEATURES, kinds + 1)
@@ -248,6 +273,17 @@ def added_spans(text: str, tokens: Tokens, chance: np.ndarray, least: float) ->
     return out
 
 
+def train_field(texts: list[str]) -> SkipChainField:
+    """A field trained on what the patterns find in ``texts``, and on respelled repeats of it."""
+    field = SkipChainField.start()
+    if texts:
+        longer = [respelled(t, base_spans(t)) for t in texts]
+        graph = joined([read_tokens(*both) for both in longer])
+        failed = np.concatenate([read_tokens(more, failed_spans(t)).kinds for t, (more, _) in zip(texts, longer)])
+        field.fit(*graph, doubt=(graph[1] == OTHER) & (failed < OTHER))
+    return field
+
+
 def learn_field(docs: DataFrame) -> SkipChainField:
     """A field trained on what the patterns find in a bounded number of documents."""
     holds = docs.where(F.col("text").rlike("[0-9@]"))
@@ -267,12 +303,7 @@ def learn_field(docs: DataFrame) -> SkipChainField:
 
     rows = holds.join(F.broadcast(chosen), "doc_id").select("doc_id", some_tokens("text").alias("t")).toPandas()
     texts = ["".join(t) for t in rows.sort_values("doc_id", kind="stable")["t"]]
-    field = SkipChainField.start()
-    if texts:
-        graph = joined([read_tokens(t, base_spans(t)) for t in texts])
-        failed = np.concatenate([read_tokens(t, failed_spans(t)).kinds for t in texts])
-        field.fit(*graph, doubt=(graph[1] == OTHER) & (failed < OTHER))
-    return field
+    return train_field(texts)
 
 
 def find_spans(texts: list[str], field: SkipChainField, least: float = 0.7) -> list[tuple[list[Span], list[Span]]]:
