@@ -9,7 +9,7 @@ side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from cellfeed.functions.keys import content_key
 from cellfeed.schemas import CELL_IDENTITY
@@ -33,6 +33,24 @@ def live_cells(cells: DataFrame) -> DataFrame:
     return visible_cells(cells).where(F.col("value").isNotNull())
 
 
+def cells_as_of(cells: DataFrame, version: int) -> DataFrame:
+    """The live cells as they were at ``version``: later writes do not count.  The limit reaches the Parquet scan."""
+    return live_cells(cells.where(F.col("version") <= version))
+
+
+def kept_versions(cells: DataFrame, keep: int, since: int) -> DataFrame:
+    """The ``keep`` newest versions of every cell, of which all but the newest are not older than ``since``.
+
+    Copies count once, and of several values of one version only the greatest
+    is kept, since no read ever shows the others.  Each task passes on at most ``keep``
+    versions of a cell, so one with very many versions does not fill a task.
+    """
+    versions = cells.groupBy(*CELL_IDENTITY, "version").agg(F.max("value").alias("value"))
+    newest_first = Window.partitionBy(*CELL_IDENTITY).orderBy(F.desc("version"))
+    ranked = versions.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") <= keep)
+    return ranked.where((F.col("_rank") == 1) | (F.col("version") >= since)).select(*CELL_IDENTITY, "value", "version")
+
+
 def scan_column(cells: DataFrame, family: str, qualifier: str) -> DataFrame:
     """Newest value of one column (exact family and qualifier) per row key.
 

@@ -95,3 +95,28 @@ def withdraw_lines(lines: DataFrame, withdrawn: Column, tables: dict[str, str],
     removed = stored(held.select("target", *CELL_IDENTITY, "version"), "withdrawn-cells")
     _apply(removed.withColumn("value", F.lit(None).cast("string")), tables)
     return removed
+
+
+def revert_writes(store: DataFrame, writes: DataFrame, withdrawn: Column, path: str) -> DataFrame:
+    """Take back merged writes: give each cell that shows one of them what it would hold without it.
+
+    ``store`` holds the cells from before the merge, ``writes`` all that was
+    merged since, and ``path`` takes the changes.  A value that another write
+    or the store holds under the same version stays.  A change is one version newer than
+    what it replaces, so that any later write still wins.  Result: row_key,
+    family, qualifier, action (restore or delete), value and the version replaced.
+    """
+    marked = writes.select(*CELL_IDENTITY, "value", "version", F.coalesce(withdrawn, F.lit(False)).alias("gone"))
+    touched = marked.where("gone").select(*CELL_IDENTITY).distinct()
+    rows = store.select(*CELL_IDENTITY, "value", "version", F.lit(False).alias("gone")).unionByName(marked)
+    cell = F.struct("version", "value")
+    sides = rows.join(touched, CELL_IDENTITY, "left_semi").groupBy(*CELL_IDENTITY).agg(
+        F.max(cell).alias("shown"), F.max(F.when(~F.col("gone"), cell)).alias("left")
+    )
+    changes = sides.where(~F.col("shown.value").eqNullSafe(F.col("left.value"))).select(
+        *CELL_IDENTITY, F.when(F.col("left.value").isNull(), "delete").otherwise("restore").alias("action"),
+        F.col("left.value").alias("value"), F.col("shown.version").alias("version"),
+    )
+    changes = stored(changes, "reverted-cells")
+    append_cells(changes.withColumn("version", F.col("version") + 1), path)
+    return changes

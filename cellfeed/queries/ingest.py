@@ -22,12 +22,21 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_source.read_lines(table(spark, data_dir, "feed_files"), DROP_FOLDER)
 
 
+LINE_KEYS_SQL = "SELECT DISTINCT file_path, byte_offset, md5(line) AS row_key FROM feed_lines"
+
+
 def line_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content key of the line at every (file_path, byte_offset); copies count once."""
     lines = table(spark, data_dir, "feed_lines").select("file_path", "byte_offset", "line").distinct()
     return lines.select("file_path", "byte_offset", content_key("line").alias("row_key"))
 
 
+DUPLICATE_LINES_SQL = """
+SELECT md5(line) AS row_key, line, count(*) AS rows, count(DISTINCT file_path) AS files
+FROM feed_lines GROUP BY line HAVING count(*) > 1
+"""
+
+
 def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines occurring in more than one row, with row and distinct file counts."""
     lines = table(spark, data_dir, "feed_lines")
@@ -67,6 +76,12 @@ def _visible_import(spark: SparkSession, raw: str) -> DataFrame:
     return visible_cells(read_cells(spark, raw)).select("row_key", "family", "qualifier", "value")
 
 
+IMPORTED_LINES_SQL = """
+SELECT DISTINCT md5(line) AS row_key, 'data' AS family, 'json' AS qualifier, line AS value
+FROM feed_lines
+"""
+
+
 def import_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import every feed line into a new raw cell table; return its visible rows."""
     raw = new_folder(spark, "raw")
@@ -81,6 +96,9 @@ def import_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _visible_import(spark, raw)
 
 
+IMPORT_COUNTERS_SQL = "SELECT count(*) AS lines, count(DISTINCT line) AS stored FROM feed_lines"
+
+
 def import_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The import job's counters over feed_lines: lines read and rows stored."""
     return import_counter_report(table(spark, data_dir, "feed_lines"))
@@ -129,5 +147,3 @@ def route_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         for target, where in (("info", info), ("link", link))
     ]
     return parts[0].unionByName(parts[1])
-
-

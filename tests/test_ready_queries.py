@@ -8,7 +8,7 @@ from collections import Counter
 import pandas as pd
 import pytest
 
-from cellfeed.oracle import SCAN_COLUMN
+from cellfeed.queries.store import SCAN_COLUMN_SQL
 from cellfeed.queries import ingest, records, store, streams
 from tests import model
 from tests.helpers import duck, rows
@@ -19,7 +19,7 @@ class Tables:
 
     def __init__(self, folder: str):
         self.folder = folder
-        scanned = duck(folder).execute(SCAN_COLUMN).df()
+        scanned = duck(folder).execute(SCAN_COLUMN_SQL).df()
         self.stored = dict(zip(scanned.row_key, scanned.value))
         self.lines = {model.md5(x): x for x in self.read("feed_lines").line}
         found = (model.file_lines(f.file_path, f.content) or [] for f in self.read("feed_files").itertuples())

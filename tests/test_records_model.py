@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from cellfeed.oracle import SCAN_COLUMN
+from cellfeed.queries.store import SCAN_COLUMN_SQL
 from cellfeed.plans.records import flatten_cells
 from cellfeed.queries import records
 from cellfeed.queries.inputs import judged
@@ -20,7 +20,7 @@ FOLDERS = ["sf0.01", "odd"]
 @pytest.fixture(scope="module", params=FOLDERS)
 def case(request, data_root):
     folder = f"{data_root}/{request.param}"
-    scanned = duck(folder).execute(SCAN_COLUMN).df()
+    scanned = duck(folder).execute(SCAN_COLUMN_SQL).df()
     return folder, list(zip(scanned.row_key, scanned.value))
 
 
