@@ -11,12 +11,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
-from dataclasses import dataclass
 from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from cellfeed.operators.requests import resolve_requests
 from cellfeed.plans.importing import run_import
@@ -39,39 +38,21 @@ def table_locator(warehouse: str) -> Callable[[str], str]:
     return locate
 
 
-@dataclass(frozen=True)
-class Inputs:
-    """Where runs find what they read: lines of a path and cells of a table; None where there is nothing."""
-
-    lines: Callable[[str], DataFrame | None]
-    cells: Callable[[str], DataFrame | None]
-
-
-def stored_inputs(spark: SparkSession, locate: Callable[[str], str]) -> Inputs:
-    """Text folders and cell tables at the places that ``locate`` names; a missing one fails its run."""
-    return Inputs(lambda path: read_folder(spark, locate(path)), lambda name: read_cells(spark, locate(name)))
-
-
-def dispatch(spark: SparkSession, runs: DataFrame, locate: Callable[[str], str], inputs: Inputs | None = None,
-             targets: Callable[[int], Callable[[str], str]] | None = None) -> list[dict]:
+def dispatch(spark: SparkSession, runs: DataFrame, locate: Callable[[str], str]) -> list[dict]:
     """Run every accepted invocation; return one report for each.
 
-    ``locate`` finds what runs read and write; with ``targets``, a run writes
-    where ``targets(run_id)`` finds it.
+    ``locate`` finds what runs read and write.  A run may read what an earlier
+    one wrote; :mod:`cellfeed.plans.together` is faster where none does.
 
-    A report's ``outcome`` is ``done``, ``no_source`` or ``failed``.  A run that
-    fails is reported with its error and does not stop the others.
+    A report's ``outcome`` is ``done`` or ``failed``.  A run that fails is
+    reported with its error and does not stop the others.
     """
-    inputs = inputs or stored_inputs(spark, locate)
     reports = []
     for r in resolve_requests(runs, keep=("program",)).where("accepted").orderBy("run_id").toLocalIterator():
         report = {"run_id": r.run_id, "outcome": "done", "error": None, "counters": None}
         try:
-            source = (inputs.lines if r.program == "import_lines" else inputs.cells)(r.source)
-            if source is None:
-                report["outcome"] = "no_source"
-            else:
-                report["counters"] = _run_one(source, r, targets(r.run_id) if targets else locate)
+            source = (read_folder if r.program == "import_lines" else read_cells)(spark, locate(r.source))
+            report["counters"] = _run_one(source, r, locate)
         except (PySparkException, Py4JJavaError) as failure:
             report |= {"outcome": "failed", "error": str(failure).splitlines()[0]}
         reports.append(report)
@@ -87,22 +68,3 @@ def _run_one(source: DataFrame, r: Row, locate: Callable[[str], str]) -> dict:
     if r.program == "route_json":
         return run_route(source, target, locate(r.link_target), f"{target}_rejects", *column).counters
     return run_count(source, target, f"{target}_rejects", *column).counters
-
-
-def run_reports(spark: SparkSession, runs: DataFrame, locate: Callable[[str], str], inputs: Inputs | None = None,
-                targets: Callable[[int], Callable[[str], str]] | None = None) -> DataFrame:
-    """Run the accepted invocations; one row for each invocation with its outcome and counters.
-
-    Refused invocations have the outcome ``refused`` and touch no table.
-    """
-    counters = ["lines", "rows", "cols", "valid", "error"]
-    reports = [
-        (r["run_id"], r["outcome"], *[(r["counters"] or {}).get(c) for c in counters])
-        for r in dispatch(spark, runs, locate, inputs, targets)
-    ]
-    schema = "run_id bigint, outcome string, " + ", ".join(f"{c} bigint" for c in counters)
-    ran = spark.createDataFrame(reports, schema)
-    refused = resolve_requests(runs).where("not accepted").select(
-        "run_id", F.lit("refused").alias("outcome"), *[F.lit(None).cast("bigint").alias(c) for c in counters]
-    )
-    return ran.unionByName(refused)

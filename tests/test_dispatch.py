@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from pathlib import Path
 
 from cellfeed.operators.cells import visible_cells
 from cellfeed.plans.dispatch import dispatch, table_locator
@@ -56,3 +57,81 @@ def test_runs_with_one_target_and_names_with_a_namespace(spark, tmp_path_factory
     jobs.write.parquet(f"{folder}/job_runs.parquet")
     found = {r.run_id: (r.outcome, r.lines, r.valid) for r in records.run_submitted_jobs(spark, folder).collect()}
     assert found == {1: ("done", None, 1), 2: ("done", None, 1), 3: ("done", None, 1), 4: ("done", 1, None), 5: ("no_source", None, None)}
+
+
+def _tables(spark, folder, runs):
+    from pyspark.sql import functions as F
+
+    # Made-up tables.
+    lines = [("/in/a/1", 0, '{"author":"ann"}'), ("/in/a/1", 17, '{"author":"ann"}'), ("/in/ab", 0, "x"), ("/in/b", 0, "y")]
+    spark.createDataFrame(lines, "file_path string, byte_offset long, line string").write.parquet(f"{folder}/feed_lines.parquet")
+    cells = [
+        ("k", "data", "json", '{"author":"old"}', 1), ("k", "data", "json", '{"author":"bob","link":"x"}', 2),
+        ("l", "data", "json", '{"author":"Ann"}', 1), ("m", "data", "json", '{"author":"bob"}', 1), ("n", "data", "json", "no", 1),
+        ("k", "other", "json", '{"author":"cy"}', 1),
+    ]
+    spark.createDataFrame(cells, "row_key string, family string, qualifier string, value string, version long").write.parquet(f"{folder}/cell_store.parquet")
+    jobs = spark.createDataFrame(runs, "run_id long, program string, args array<string>").withColumn("submitted_at", F.current_timestamp())
+    jobs.write.parquet(f"{folder}/job_runs.parquet")
+    return folder
+
+
+def test_the_number_of_passes_does_not_grow_with_the_runs(spark, tmp_path_factory):
+    from cellfeed.queries import records
+
+    def passes(count):
+        runs = []
+        for i in range(count):
+            runs.append((2 * i, "count_by_author", ["-t", "feeds_raw", "-c", "data:json", "-o", f"/out/{i}"]))
+            runs.append((2 * i + 1, "import_lines", ["-t", f"raw{i}", "-c", "data:json", "-i", "/in"]))
+        folder = _tables(spark, str(tmp_path_factory.mktemp("tables")), runs)
+        group = f"runs-{count}"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            assert {r.outcome for r in records.run_submitted_jobs(spark, folder).collect()} == {"done"}
+            return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+    few, many = passes(1), passes(12)
+    assert 0 < many < 2 * few
+
+
+def test_runs_together_deliver_each_output_and_report_the_run_at_fault(spark, tmp_path_factory):
+    from cellfeed.plans.together import run_reports
+    from cellfeed.queries.inputs import cell_store, table
+
+    count = lambda target, column="data:json": ["-t", "raw", "-c", column, "-o", target]
+    runs = [
+        (1, "count_by_author", count("/out/1")), (2, "count_by_author", count("/out/2")),
+        (3, "count_by_author", count("/out/2", "other:json")), (4, "count_by_author", count("x" * 300)),
+        (5, "flatten_json", ["-i", "raw", "-o", "ns:flat", "-c", "data:json"]),
+        (6, "route_json", ["-i", "raw", "-o", "info", "-l", "link", "-c", "data:json"]),
+        (7, "import_lines", ["-t", "new", "-c", "data:json", "-i", "/in/a/"]), (8, "import_lines", ["-t", "new", "-c", "data:json", "-i", "/in/b"]),
+        (9, "import_lines", ["-t", "new", "-c", "data:json", "-i", "/i"]), (10, "flatten_json", ["-i", "raw", "-o", "none", "-c", "no:json"]),
+    ]
+    folder, out = _tables(spark, str(tmp_path_factory.mktemp("tables")), runs), str(tmp_path_factory.mktemp("out"))
+    found = run_reports(table(spark, folder, "job_runs"), table(spark, folder, "feed_lines"), {"raw": cell_store(spark, folder)}, out)
+    assert {r.run_id: (r.outcome, r.lines, r.rows, r.valid, r.error) for r in found.collect()} == {
+        1: ("done", None, 4, 3, 1), 2: ("done", None, 4, 3, 1), 3: ("done", None, 1, 1, 0), 4: ("failed", None, None, None, None),
+        5: ("done", None, 4, 3, 1), 6: ("done", None, 4, 1, 3), 7: ("done", 2, None, None, None), 8: ("done", 1, None, None, None),
+        9: ("no_source", None, None, None, None), 10: ("done", None, 0, 0, 0),
+    }
+
+    def texts(place):
+        return {p.read_text() for p in Path(out).glob(f"*/counts/{place}/part-*")}
+
+    assert texts("target=%2Fout%2F1/*/*") == {"Ann\t1\nbob\t2\n"}
+    assert texts("target=%2Fout%2F2/*/column=data%3Ajson") == {"Ann\t1\nbob\t2\n"}
+    assert texts("target=%2Fout%2F2/*/column=other%3Ajson") == {"cy\t1\n"}
+
+    def cells(target):
+        places = [str(p) for p in Path(out).glob(f"*/cells/target={target}/*/*")]
+        return {(r.row_key, r.family, r.qualifier, r.value) for r in read_cells(spark, *places).collect()}
+
+    assert cells("ns%3Aflat") == {("k", "data", "author", "bob"), ("k", "data", "link", "x"), ("l", "data", "author", "Ann"), ("m", "data", "author", "bob")}
+    assert cells("link") == {("k", "data", "link", "x")}
+    assert cells("info") == {("k", "data", "author", "bob"), ("l", "data", "author", "Ann"), ("m", "data", "author", "bob")}
+    assert {value for *_, value in cells("new")} == {'{"author":"ann"}', "y"}
+    rejected = [str(p) for p in Path(out).glob("*/rejects/target=link/*/*")] + [str(p) for p in Path(out).glob("*/rejects/target=info/*/*")]
+    assert {(r.row_key, r.reason) for r in spark.read.parquet(*rejected).collect()} == {("l", "no_link"), ("m", "no_link"), ("n", "not_object")}
